@@ -167,3 +167,16 @@ READERS = {
     "timestamp": read_timestamp,
     "date": read_date,
 }
+
+
+def variant_kind(doc) -> Column:
+    """JSON type of a stored document: object, array, string, number, boolean or null."""
+    t = F.schema_of_variant(_col(doc))
+    return (
+        F.when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
+        .when(t == "STRING", "string")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t == "VOID", "null")
+        .when(t.isNotNull(), "number")
+    )

@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.plans import reports
+from vaultkit.plans import mappings, reports
 from vaultkit.plans.model import (
-    BUSINESS_SATELLITES, HUBS, LINKS, ORDER_HEADER, ORDER_LINE, PRODUCT, SATELLITES, SUBCATEGORY, ShopVault,
+    BUSINESS_SATELLITES, FEED_NAMES, HUBS, LINKS, ORDER_HEADER, ORDER_LINE, PRODUCT, SATELLITES, SUBCATEGORY,
+    ShopVault,
 )
-from vaultkit.sources.publish import publish
+from vaultkit.plans.refresh import refresh
+from vaultkit.session import scratch_dir
+from vaultkit.sources.feeds import read_feed
+from vaultkit.sources.publish import materialize, publish
 
 
 def _vault(spark: SparkSession, root: str) -> ShopVault:
@@ -174,3 +178,43 @@ def source_filter(spark: SparkSession, root: str) -> DataFrame:
     """
     v = ShopVault.from_root(spark, root, where={PRODUCT: F.col("product_key").isNotNull()})
     return publish(v.object("product_h"), "product_h_filtered")
+
+
+def product_pit_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly point-in-time table of product versions, written partitioned by snapshot.
+
+    The table is written under the session's shared checkpoint folder and read back.
+    """
+    path = scratch_dir(spark, "product_pit_monthly")
+    table = reports.product_pit_monthly(_vault(spark, root))
+    written = materialize(table, path, partition_by=["snapshot_ts"])
+    return written.select(F.col("snapshot_ts").cast("timestamp_ntz").alias("snapshot_ts"), "product_key",
+                          "product_main_s_key")
+
+
+def vault_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every layer of the vault under a fresh warehouse folder; one row per object."""
+    feeds = {name: read_feed(spark, root, name) for name in FEED_NAMES}
+    return refresh(spark, feeds, scratch_dir(spark, "vault_refresh"))
+
+
+def vault_from_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Build the 14 raw vault objects from the shop's declarative mappings.
+
+    Returns ``object, kind, row_count, null_key_rows`` for each object built.
+    """
+    v = _vault(spark, root)
+    staged = {feed: v.staged(feed) for feed in FEED_NAMES}
+    built = mappings.build_vault(mappings.SHOP_TARGETS, mappings.SHOP_TABLE_MAPPINGS,
+                                 mappings.SHOP_COLUMN_MAPPINGS, staged)
+    parts = []
+    for name, df in built.items():
+        publish(df, name)
+        key = df.columns[0]
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
+                            F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_rows")).select(
+            F.lit(name).alias("object"), F.lit(mappings.kind_of(name)).alias("kind"), "row_count", "null_key_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
