@@ -67,6 +67,19 @@ def _bucket_of(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
     )
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and read it from there.
+
+    The bucketed operators read their input several times (a count, a key
+    sample, then two branches of the final plan); without this each read would
+    recompute the whole lineage, JSON parsing included.  Without a checkpoint
+    folder the input is returned as is and simply recomputed.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def range_buckets(df: DataFrame, order_cols, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                   max_buckets: int = DEFAULT_MAX_BUCKETS) -> tuple[Column, int]:
     """Return ``(bucket_expression, bucket_count)`` for ordered range buckets.
@@ -105,6 +118,7 @@ def dense_number(df: DataFrame, order_cols, name: str, *,
     single task sees the whole table.  ``order_cols`` should make the order
     total; ties are numbered in an unspecified order.
     """
+    df = cut_lineage(df)
     bucket, count = range_buckets(df, order_cols, rows_per_bucket=rows_per_bucket,
                                   max_buckets=max_buckets)
     columns = df.columns
@@ -136,6 +150,7 @@ def next_within(df: DataFrame, by, order_cols, values, *, prefix: str = "next_",
     by = [by] if isinstance(by, str) else list(by)
     values = [values] if isinstance(values, str) else list(values)
     full_order = by + [c for c in order_cols if c not in by]
+    df = cut_lineage(df)
     bucket, count = range_buckets(df, full_order, rows_per_bucket=rows_per_bucket,
                                   max_buckets=max_buckets)
     with_bucket = df.withColumn("_bucket", bucket)

@@ -18,9 +18,23 @@ from vaultkit.functions.keys import where_computed
 FEED_COLUMNS = ("file_name", "line_no", "delivered_at", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core of the cluster.
+
+    A large input already has many splits and is returned unchanged.  An input
+    with fewer splits than cores (small files, or a file written as a single
+    row group, which Parquet cannot split) is small by construction, so a
+    round-robin repartition is cheap and lets the JSON parsing use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read feed ``name`` from ``root/name.parquet`` (only the four feed columns)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*FEED_COLUMNS)
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*FEED_COLUMNS))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
