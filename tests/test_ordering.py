@@ -50,3 +50,13 @@ def test_single_bucket_path(spark):
     df = spark.createDataFrame(_rows(50), SCHEMA)
     got = dense_number(df, ["id"], "n")
     assert [r[0] for r in got.orderBy("id").select("n").collect()] == list(range(1, 51))
+
+
+def test_max_before_matches_running_window(spark):
+    from vaultkit.operators.ordering import max_before
+    df = spark.createDataFrame(_rows(2500, seed=5), SCHEMA)
+    got = max_before(df, "k", ["id"], "amount", "prev_max", rows_per_bucket=40, max_buckets=300)
+    w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("prev_max", F.max("amount").over(w))
+    assert sorted(map(tuple, got.select("id", "prev_max").collect())) == \
+        sorted(map(tuple, want.select("id", "prev_max").collect()))

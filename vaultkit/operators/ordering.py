@@ -175,3 +175,39 @@ def next_within(df: DataFrame, by, order_cols, values, *, prefix: str = "next_",
     for i, v in enumerate(values):
         out = out.withColumn(f"{prefix}{v}", F.when(same_group, F.col(f"_next._v{i}")))
     return out.drop("_bucket", "_next", "_carry")
+
+
+def max_before(df: DataFrame, by, order_cols, value: str, name: str, *,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among earlier rows of the same group.
+
+    Same result as ``max(value) OVER (PARTITION BY by ORDER BY order_cols ROWS
+    BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)`` (NULL groups form one
+    group; ``order_cols`` should be unique within a group).  A hot group is
+    spread over range buckets: each bucket keeps its own running maximum, and
+    the maxima of the group's earlier buckets (at most one row per bucket and
+    group) are carried in with a join.
+    """
+    by = [by] if isinstance(by, str) else list(by)
+    full_order = by + [c for c in order_cols if c not in by]
+    df = cut_lineage(df)
+    bucket, count = range_buckets(df, full_order, rows_per_bucket=rows_per_bucket,
+                                  max_buckets=max_buckets)
+    with_bucket = df.withColumn("_bucket", bucket)
+    earlier = (Window.partitionBy("_bucket", *by).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = with_bucket.withColumn(name, F.max(value).over(earlier))
+    if count == 1:
+        return local.drop("_bucket")
+    group_key = [F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]
+    per_bucket = with_bucket.groupBy("_bucket", *group_key).agg(F.max(value).alias("_bmax"))
+    before = (Window.partitionBy(*[f"_by{i}" for i in range(len(by))]).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_bucket.select("_bucket", *[f"_by{i}" for i in range(len(by))],
+                                F.max("_bmax").over(before).alias("_carry"))
+    cond = [F.col("_bucket") == F.col("_cb")] + [
+        F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]
+    joined = local.join(carried.withColumnRenamed("_bucket", "_cb"), cond, "left")
+    return joined.withColumn(name, F.greatest(F.col(name), F.col("_carry"))).drop(
+        "_bucket", "_cb", "_carry", *[f"_by{i}" for i in range(len(by))])

@@ -218,3 +218,13 @@ def vault_from_mappings(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose header subtotal disagrees with the sum of their current order lines."""
+    return reports.order_total_mismatch(_vault(spark, root))
+
+
+def feed_delivery_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and delivery day: files, lines, blank and rejected lines."""
+    return reports.feed_delivery_daily(_vault(spark, root))

@@ -8,12 +8,13 @@ fixed, known size (its ``days`` parameter) and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultkit.functions.calendar import calendar, valid_at
 from vaultkit.functions.documents import field_count
 from vaultkit.functions.keys import where_computed
+from vaultkit.operators.ordering import max_before
 from vaultkit.operators.vault import union_sources
 from vaultkit.plans.model import (
     FEED_NAMES, ORDER_HEADER, ORDER_LINE, PRODUCT, PRODUCT_ATTRIBUTE_COLUMNS,
@@ -145,19 +146,17 @@ def late_arrival_report(v: ShopVault) -> DataFrame:
     """Staged rows that arrived after a newer version of their key had been delivered.
 
     Rows are first reduced to one per ``(key, load_dts)`` with the greatest
-    ``effective_ts``, so copies and re-sends shrink before the window; the
-    window then keeps a running maximum over strictly earlier deliveries.
+    ``effective_ts``, so copies and re-sends shrink before any ordering; then
+    each delivery takes the greatest time among strictly earlier deliveries
+    of its key (range-bucketed, so a hot key is not one task).
     """
     parts = []
     for feed, key in _LATE_KEYS.items():
         rows = v.staged(feed).where(F.col(key).isNotNull() & F.col("effective_ts").isNotNull()).select(
             F.col(key).alias("business_key"), "effective_ts", "load_dts")
         per_load = rows.groupBy("business_key", "load_dts").agg(F.max("effective_ts").alias("_latest"))
-        # One row per (key, load_dts) here, so "strictly earlier" is "rows before".
-        earlier = (Window.partitionBy("business_key").orderBy("load_dts")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        newest_before = per_load.select("business_key", "load_dts",
-                                        F.max("_latest").over(earlier).alias("newer_effective_ts"))
+        newest_before = max_before(per_load, "business_key", ["load_dts"], "_latest", "newer_effective_ts",
+                                   **v.bucket_options).drop("_latest")
         late = rows.join(newest_before, ["business_key", "load_dts"]).where(
             F.col("newer_effective_ts") > F.col("effective_ts"))
         parts.append(late.select(F.lit(feed).alias("feed"), "business_key", "effective_ts", "load_dts",
@@ -258,3 +257,47 @@ def landing_scan(v: ShopVault) -> DataFrame:
                                    field_count("doc", "kind").alias("field_count")))
     return union_sources(*parts)
 
+
+
+def order_total_mismatch(v: ShopVault, tolerance: str = "0.01") -> DataFrame:
+    """Orders whose current header subtotal differs from the sum of their current lines.
+
+    The header's current version is its greatest ``(effective_ts, load_dts)``
+    in ``sales_measures_s``; each line contributes ``unit_price * order_qty *
+    (1 - unit_price_discount)`` of its current version (see
+    :func:`current_order_lines`).  Orders differing by more than
+    ``tolerance`` are listed, including orders without any line.
+    """
+    headers = v.object("sales_measures_s").where(F.col("sales_key").isNotNull())
+    current = headers.groupBy("sales_key").agg(F.max(F.struct(
+        F.col("effective_ts"), F.col("load_dts"), F.col("subtotal"), F.col("freight"), F.col("taxamt"),
+        F.col("totaldue"))).alias("_h")).select("sales_key", F.col("_h.subtotal").alias("header_subtotal"))
+    lines = current_order_lines(v).where(F.col("sales_key").isNotNull())
+    amount = F.col("unit_price") * F.col("order_qty") * (F.lit(1) - F.col("unit_price_discount"))
+    sums = lines.groupBy("sales_key").agg(
+        F.sum(amount).cast("decimal(24,4)").alias("line_subtotal"), F.count(F.lit(1)).alias("line_count"))
+    joined = current.join(sums, "sales_key", "left").withColumn(
+        "line_count", F.coalesce("line_count", F.lit(0).cast("bigint")))
+    diff = F.col("header_subtotal") - F.coalesce(F.col("line_subtotal"), F.lit(0))
+    return joined.select("sales_key", "header_subtotal", "line_subtotal", "line_count",
+                         diff.cast("decimal(24,4)").alias("difference")).where(
+        F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(24,4)"))
+
+
+def feed_delivery_daily(v: ShopVault) -> DataFrame:
+    """Per feed and delivery day: files, lines, blank lines and rejected lines by reason."""
+    parts = []
+    for feed in FEED_NAMES:
+        raw = v.sources[feed].select("file_name", "delivered_at", F.col("line").rlike(r"(?U)^\s*$").alias("_blank"))
+        days = raw.groupBy(F.to_date("delivered_at").alias("delivery_date")).agg(
+            F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("_blank"), 1)).alias("blank_lines"))
+        rejected = v.rejected(feed).groupBy(F.to_date("delivered_at").alias("delivery_date")).agg(
+            F.count(F.when(F.col("reason") == "not_json", 1)).alias("not_json_lines"),
+            F.count(F.when(F.col("reason") == "bad_value", 1)).alias("bad_value_lines"))
+        zero = F.lit(0).cast("bigint")
+        parts.append(days.join(rejected, "delivery_date", "left").select(
+            F.lit(feed).alias("feed"), "delivery_date", "files", "lines", "blank_lines",
+            F.coalesce("not_json_lines", zero).alias("not_json_lines"),
+            F.coalesce("bad_value_lines", zero).alias("bad_value_lines")))
+    return union_sources(*parts)

@@ -177,6 +177,12 @@ VAULT = {
       JOIN sales_context_intervals i ON i.sales_key = o.sales_key
            AND i.effective_ts <= o.t AND o.t < i.effective_ts_end
       JOIN sales_context_sb c USING (sales_s_key)""",
+    "current_lines": """SELECT sales_orderline_key, effective_ts, line_total, order_qty, unit_price,
+        unit_price_discount, sales_key, product_key
+      FROM (SELECT *, row_number() OVER (PARTITION BY sales_orderline_key ORDER BY effective_ts DESC NULLS LAST,
+              load_dts DESC, line_total DESC NULLS LAST, order_qty DESC NULLS LAST, unit_price DESC NULLS LAST,
+              unit_price_discount DESC NULLS LAST, sales_key DESC NULLS LAST, product_key DESC NULLS LAST) AS rn
+            FROM sl) WHERE rn = 1""",
     "calendar": """SELECT d AS date_key, year(d) || '-Q' || quarter(d) AS year_quarter,
         year(d) || '-' || lpad(CAST(month(d) AS VARCHAR), 2, '0') AS year_month
       FROM (SELECT CAST(DATE '1995-01-01' + INTERVAL (i) DAY AS DATE) AS d FROM range(20000) r(i))""",
@@ -301,12 +307,7 @@ LATE_ARRIVAL_REPORT_SQL = _query(" UNION ALL ".join(
             > r.effective_ts"""
     for feed, src, key in (("product_feed", "sp", "product_key"), ("order_header_feed", "sh", "sales_key"),
                            ("order_line_feed", "sl", "sales_orderline_key"))))
-CURRENT_ORDER_LINES_SQL = _query("""SELECT sales_orderline_key, effective_ts, line_total, order_qty, unit_price,
-    unit_price_discount, sales_key, product_key
-  FROM (SELECT *, row_number() OVER (PARTITION BY sales_orderline_key ORDER BY effective_ts DESC NULLS LAST,
-          load_dts DESC, line_total DESC NULLS LAST, order_qty DESC NULLS LAST, unit_price DESC NULLS LAST,
-          unit_price_discount DESC NULLS LAST, sales_key DESC NULLS LAST, product_key DESC NULLS LAST) AS rn
-        FROM sl) WHERE rn = 1""")
+CURRENT_ORDER_LINES_SQL = _query("SELECT * FROM current_lines")
 ENRICHED_ORDER_LINES_SQL = _query("""SELECT m.sales_orderline_key, m.effective_ts, m.line_total, m.order_qty,
     p.product_key, b.name AS product_name, b.list_price, e.product_subcategory_key, sb.name AS subcategory_name
   FROM sales_orderline_measures_s m JOIN sales_orderline_product_l p USING (sales_orderline_key)
@@ -318,6 +319,28 @@ ENRICHED_ORDER_LINES_SQL = _query("""SELECT m.sales_orderline_key, m.effective_t
   LEFT JOIN subcat_named sb ON sb.product_subcategory_key = e.product_subcategory_key
        AND sb.effective_ts <= m.effective_ts AND m.effective_ts < sb.effective_ts_end""")
 
+ORDER_TOTAL_MISMATCH_SQL = _query("""SELECT sales_key, header_subtotal, line_subtotal, line_count,
+    CAST(header_subtotal - coalesce(line_subtotal, 0) AS DECIMAL(24,4)) AS difference
+  FROM (SELECT h.sales_key, h.subtotal AS header_subtotal, l.line_subtotal, coalesce(l.line_count, 0) AS line_count
+        FROM (SELECT sales_key, subtotal, row_number() OVER (PARTITION BY sales_key
+                ORDER BY effective_ts DESC NULLS LAST, load_dts DESC, subtotal DESC NULLS LAST,
+                         freight DESC NULLS LAST, taxamt DESC NULLS LAST, totaldue DESC NULLS LAST) AS rn
+              FROM sales_measures_s WHERE sales_key IS NOT NULL) h
+        LEFT JOIN (SELECT sales_key,
+                          CAST(sum(unit_price * order_qty * (1 - unit_price_discount)) AS DECIMAL(24,4))
+                            AS line_subtotal,
+                          count(*) AS line_count
+                   FROM current_lines WHERE sales_key IS NOT NULL GROUP BY sales_key) l USING (sales_key)
+        WHERE h.rn = 1)
+  WHERE abs(header_subtotal - coalesce(line_subtotal, 0)) > 0.01""")
+
+FEED_DELIVERY_DAILY_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, CAST(delivered_at AS DATE) AS delivery_date, count(DISTINCT file_name) AS files,
+        count(*) AS lines, count(*) FILTER (WHERE NOT nonblank) AS blank_lines,
+        count(*) FILTER (WHERE nonblank AND NOT ok) AS not_json_lines,
+        count(*) FILTER (WHERE nonblank AND ok AND bad) AS bad_value_lines
+      FROM {_checked(feed)} GROUP BY 2""" for feed in FIELDS)
+
 ORACLE_SQL = {
     "stage_product": STAGE_PRODUCT_SQL,
     "stage_product_subcategory": STAGE_PRODUCT_SUBCATEGORY_SQL,
@@ -347,4 +370,6 @@ ORACLE_SQL = {
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "current_order_lines": CURRENT_ORDER_LINES_SQL,
     "enriched_order_lines": ENRICHED_ORDER_LINES_SQL,
+    "order_total_mismatch": ORDER_TOTAL_MISMATCH_SQL,
+    "feed_delivery_daily": FEED_DELIVERY_DAILY_SQL,
 }
