@@ -18,7 +18,7 @@ from vaultkit.functions import documents as D
 from vaultkit.functions.calendar import calendar
 from vaultkit.operators.vault import union_sources
 from vaultkit.plans.model import BUSINESS_SATELLITES, FEED_NAMES, RAW_VAULT, ShopVault
-from vaultkit.sources.landing import documents, not_json
+from vaultkit.sources.landing import documents, quarantined
 from vaultkit.sources.feeds import parse_feed
 from vaultkit.sources.publish import materialize, publish
 
@@ -71,7 +71,7 @@ def refresh(spark: SparkSession, feeds: dict, warehouse: str, *, load_dts=None,
     landed = {}
     for feed in FEED_NAMES:
         parsed = parse_feed(feeds[feed])
-        write("quarantine", f"{feed}_not_json", not_json(feed, parsed))
+        write("quarantine", f"{feed}_not_json", quarantined(feed, parsed))
         landed[feed] = landed_as_parsed(write("landing", feed, documents(parsed)))
 
     v = _ParsedVault(spark, landed, load_dts=load_dts)

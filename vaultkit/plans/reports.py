@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultkit.functions.calendar import calendar, valid_at
 from vaultkit.functions.documents import field_count
-from vaultkit.functions.keys import where_computed
+from vaultkit.functions.keys import nulls_last_key, where_computed
 from vaultkit.operators.ordering import max_before
 from vaultkit.operators.vault import union_sources
 from vaultkit.plans.model import (
@@ -259,20 +259,42 @@ def landing_scan(v: ShopVault) -> DataFrame:
 
 
 
+def lines_as_ordered(v: ShopVault) -> DataFrame:
+    """Each order line's first version (earliest ``effective_ts``, NULLs last) with its order.
+
+    Ties at the earliest time go to the earliest load, then the smallest
+    amounts, NULLs last; the order comes from the latest staged row of that
+    version, as in :func:`current_order_lines`.
+    """
+    staged = v.staged(ORDER_LINE)
+    version_cols = ["sales_orderline_key", "effective_ts", "line_total", "order_qty", "unit_price",
+                    "unit_price_discount"]
+    per_version = staged.groupBy(*version_cols).agg(
+        F.max(F.struct("load_dts", "sales_key")).alias("_latest"),
+        F.min("load_dts").alias("_first_load"))
+    order = nulls_last_key(["effective_ts", "_first_load", "line_total", "order_qty", "unit_price",
+                            "unit_price_discount"], prefix="o")
+    first = per_version.groupBy("sales_orderline_key").agg(F.min(F.struct(
+        order.alias("o"), F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount"),
+        F.col("_latest.sales_key").alias("sales_key"))).alias("_f"))
+    return first.select("sales_orderline_key", "_f.sales_key", "_f.order_qty", "_f.unit_price",
+                        "_f.unit_price_discount")
+
+
 def order_total_mismatch(v: ShopVault, tolerance: str = "0.01") -> DataFrame:
-    """Orders whose current header subtotal differs from the sum of their current lines.
+    """Orders whose current header subtotal differs from the sum of their lines as ordered.
 
     The header's current version is its greatest ``(effective_ts, load_dts)``
     in ``sales_measures_s``; each line contributes ``unit_price * order_qty *
-    (1 - unit_price_discount)`` of its current version (see
-    :func:`current_order_lines`).  Orders differing by more than
+    (1 - unit_price_discount)`` of its first version, since later corrections
+    of a line are not carried into the header.  Orders differing by more than
     ``tolerance`` are listed, including orders without any line.
     """
     headers = v.object("sales_measures_s").where(F.col("sales_key").isNotNull())
     current = headers.groupBy("sales_key").agg(F.max(F.struct(
         F.col("effective_ts"), F.col("load_dts"), F.col("subtotal"), F.col("freight"), F.col("taxamt"),
         F.col("totaldue"))).alias("_h")).select("sales_key", F.col("_h.subtotal").alias("header_subtotal"))
-    lines = current_order_lines(v).where(F.col("sales_key").isNotNull())
+    lines = lines_as_ordered(v).where(F.col("sales_key").isNotNull())
     amount = F.col("unit_price") * F.col("order_qty") * (F.lit(1) - F.col("unit_price_discount"))
     sums = lines.groupBy("sales_key").agg(
         F.sum(amount).cast("decimal(24,4)").alias("line_subtotal"), F.count(F.lit(1)).alias("line_count"))

@@ -183,6 +183,13 @@ VAULT = {
               load_dts DESC, line_total DESC NULLS LAST, order_qty DESC NULLS LAST, unit_price DESC NULLS LAST,
               unit_price_discount DESC NULLS LAST, sales_key DESC NULLS LAST, product_key DESC NULLS LAST) AS rn
             FROM sl) WHERE rn = 1""",
+    "first_lines": """SELECT sales_orderline_key, order_qty, unit_price, unit_price_discount, sales_key
+      FROM (SELECT v.*, row_number() OVER (PARTITION BY sales_orderline_key ORDER BY effective_ts ASC NULLS LAST,
+              first_load, line_total ASC NULLS LAST, order_qty ASC NULLS LAST, unit_price ASC NULLS LAST,
+              unit_price_discount ASC NULLS LAST) AS rn
+            FROM (SELECT sales_orderline_key, effective_ts, line_total, order_qty, unit_price, unit_price_discount,
+                         min(load_dts) AS first_load, arg_max(sales_key, struct_pack(load_dts, sales_key)) AS sales_key
+                  FROM sl GROUP BY ALL) v) WHERE rn = 1""",
     "calendar": """SELECT d AS date_key, year(d) || '-Q' || quarter(d) AS year_quarter,
         year(d) || '-' || lpad(CAST(month(d) AS VARCHAR), 2, '0') AS year_month
       FROM (SELECT CAST(DATE '1995-01-01' + INTERVAL (i) DAY AS DATE) AS d FROM range(20000) r(i))""",
@@ -330,7 +337,7 @@ ORDER_TOTAL_MISMATCH_SQL = _query("""SELECT sales_key, header_subtotal, line_sub
                           CAST(sum(unit_price * order_qty * (1 - unit_price_discount)) AS DECIMAL(24,4))
                             AS line_subtotal,
                           count(*) AS line_count
-                   FROM current_lines WHERE sales_key IS NOT NULL GROUP BY sales_key) l USING (sales_key)
+                   FROM first_lines WHERE sales_key IS NOT NULL GROUP BY sales_key) l USING (sales_key)
         WHERE h.rn = 1)
   WHERE abs(header_subtotal - coalesce(line_subtotal, 0)) > 0.01""")
 

@@ -108,11 +108,15 @@ def stage(parsed: DataFrame, fields, where=None) -> DataFrame:
     return out
 
 
-def rejections(feed_name: str, parsed: DataFrame, fields) -> DataFrame:
-    """Rejected rows of one feed with their reason (``not_json`` or ``bad_value``)."""
-    typed = with_typed_fields(parsed, fields, ["file_name", "line_no", "delivered_at", "blank", "parsed"])
+def rejections(feed_name: str, parsed: DataFrame, fields, *, with_line: bool = False) -> DataFrame:
+    """Rejected rows of one feed with their reason (``not_json`` or ``bad_value``).
+
+    ``with_line`` keeps the raw text as a last column ``line``.
+    """
+    extra = ["line"] if with_line else []
+    typed = with_typed_fields(parsed, fields, ["file_name", "line_no", "delivered_at", "blank", "parsed", *extra])
     reason = F.when(~F.col("blank") & ~F.col("parsed"), F.lit("not_json")).when(
         F.col("parsed") & F.col("bad_value"), F.lit("bad_value"))
     out = typed.select(
-        F.lit(feed_name).alias("feed"), "file_name", "line_no", "delivered_at", reason.alias("reason"))
+        F.lit(feed_name).alias("feed"), "file_name", "line_no", "delivered_at", reason.alias("reason"), *extra)
     return where_computed(out, F.col("reason").isNotNull())

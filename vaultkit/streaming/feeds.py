@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from vaultkit.operators import merge, vault
 from vaultkit.sources.feeds import parse_feed, rejections, stage
-from vaultkit.sources.landing import documents, not_json
+from vaultkit.sources.landing import documents, quarantined
 
 FEED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -67,19 +67,20 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
 
 
 def land_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, quarantine: str, *,
-                source_name: str = "order_line_feed", available_now: bool = True,
+                source_name: str = "order_line_feed", fields=None, available_now: bool = True,
                 max_files_per_trigger: int | None = None):
     """Land each newly arrived file once into the landing table at ``target``.
 
     Copies of a ``(file_name, line_no)`` seen before add nothing; a re-sent file
-    under a new name lands again.  With ``available_now`` the job processes
+    under a new name lands again.  Rejected lines go to ``quarantine``
+    (``fields`` adds ``bad_value`` rejections).  With ``available_now`` the job processes
     everything that has arrived and stops; otherwise it runs every minute.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["file_name", "line_no"]).persist()
         parsed = parse_feed(batch)
         _append_new_rows(spark, documents(parsed), target, ["file_name", "line_no"])
-        _append_new_rows(spark, not_json(source_name, parsed), quarantine, ["file_name", "line_no"])
+        _append_new_rows(spark, quarantined(source_name, parsed, fields), quarantine, ["file_name", "line_no"])
         batch.unpersist()
 
     return _run(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), handle,
