@@ -6,15 +6,14 @@
 validity intervals and the bridges that resolve each order line version to the
 dimension versions valid when it happened.
 
-Every object is a lazy DataFrame built once per instance.  Business satellites
-run two small jobs when first built (a count and a key sample, see
-:mod:`vaultkit.operators.ordering`); everything else is planned lazily and
-optimised by Catalyst as one query.
+Every object is a lazy DataFrame built once per instance.  Numbered dimensions
+and intervals checkpoint their input and run two small jobs when first built
+(a count and a key sample, see :mod:`vaultkit.operators.ordering`);
+everything else is planned lazily and optimised by Catalyst as one query.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,7 +207,7 @@ class ShopVault:
         self._objects[name] = df
 
     # -------------------------------------------------------------- intervals
-    def _versions(self, sb_name: str) -> DataFrame:
+    def versions(self, sb_name: str) -> DataFrame:
         """A business satellite with ``effective_ts_end`` added to every version."""
         key = f"versions:{sb_name}"
         if key not in self._objects:
@@ -219,7 +218,7 @@ class ShopVault:
 
     def intervals(self, sb_name: str) -> DataFrame:
         _, bkey, number = BUSINESS_SATELLITES[sb_name]
-        return self._versions(sb_name).select(number, bkey, "effective_ts", "effective_ts_end")
+        return self.versions(sb_name).select(number, bkey, "effective_ts", "effective_ts_end")
 
     def product_subcategory_effectivity(self) -> DataFrame:
         key = "effectivity"
@@ -263,7 +262,7 @@ class ShopVault:
         if not temporal_hops:
             versions = self.object("sales_context_sb").select("sales_key", "sales_s_key", "onlineorderflag")
             return lines.join(versions, "sales_key")
-        versions = self._versions("sales_context_sb").select(
+        versions = self.versions("sales_context_sb").select(
             "sales_key", "sales_s_key", "onlineorderflag", "effective_ts", "effective_ts_end")
         return temporal.as_of_join(lines, versions, "sales_key", "t").select(
             "_f.*", "_v.sales_s_key", "_v.onlineorderflag")
@@ -287,7 +286,7 @@ class ShopVault:
                 "product_key", "product_subcategory_key", PPSL_KEY)
             asserted = self.object("product_product_subcategory_l_s").select(PPSL_KEY)
             resolved = lines.join(links, "product_key").join(asserted, PPSL_KEY).drop(PPSL_KEY)
-        names = self._versions("product_subcategory_sb").select(
+        names = self.versions("product_subcategory_sb").select(
             "product_subcategory_key", "product_subcategory_s_key", "name", "effective_ts", "effective_ts_end")
         return temporal.as_of_join(resolved, names, "product_subcategory_key", "t").select(
             "_f.*", "_v.product_subcategory_s_key", "_v.name")

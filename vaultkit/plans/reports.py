@@ -62,11 +62,11 @@ def enriched_order_lines(v: ShopVault) -> DataFrame:
         "sales_orderline_key", F.col("effective_ts").alias("t"), "line_total", "order_qty")
     links = v.object("sales_orderline_product_l").select("sales_orderline_key", "product_key")
     base = lines.join(links, "sales_orderline_key")
-    products = v._versions("product_main_sb").select(
+    products = v.versions("product_main_sb").select(
         "product_key", F.col("name").alias("product_name"), "list_price", "effective_ts", "effective_ts_end")
     assignments = v.product_subcategory_effectivity().select(
         "product_key", "product_subcategory_key", "effective_ts", "effective_ts_end")
-    names = v._versions("product_subcategory_sb").select(
+    names = v.versions("product_subcategory_sb").select(
         "product_subcategory_key", F.col("name").alias("subcategory_name"), "effective_ts", "effective_ts_end")
 
     def left_as_of(facts, versions, key, cols):
@@ -195,7 +195,7 @@ def current_product(v: ShopVault) -> DataFrame:
 def product_snapshot_asof(v: ShopVault, at: str = "2023-01-01 00:00:00") -> DataFrame:
     """Each product's version and subcategory as of time ``at``."""
     t = F.lit(at).cast("timestamp_ntz")
-    versions = v._versions("product_main_sb").where(valid_at(t, "effective_ts", "effective_ts_end")).select(
+    versions = v.versions("product_main_sb").where(valid_at(t, "effective_ts", "effective_ts_end")).select(
         "product_key", "product_main_s_key", "name", "list_price")
     assigned = v.product_subcategory_effectivity().where(
         valid_at(t, "effective_ts", "effective_ts_end")).select("product_key", "product_subcategory_key")
