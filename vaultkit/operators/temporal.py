@@ -67,6 +67,41 @@ def as_of_join(facts: DataFrame, versions: DataFrame, on, at: str, *, start: str
     return f.join(v, cond, how)
 
 
+def follow(df: DataFrame, link: DataFrame, on: str, take) -> DataFrame:
+    """Equi-join rows to a link on ``on`` to pick up the related key(s) ``take``.
+
+    Inner join: rows without a link, and NULL keys, drop out; a row with
+    several links gives one row per link.
+    """
+    take = [take] if isinstance(take, str) else list(take)
+    return df.join(link.select(on, *[c for c in take if c != on]), on, "inner")
+
+
+def follow_path(df: DataFrame, hops) -> DataFrame:
+    """Walk several links in turn; ``hops`` are ``(link, on, take)`` triples.
+
+    Multiplicities multiply: every combination of links along the path is a row.
+    """
+    for link, on, take in hops:
+        df = follow(df, link, on, take)
+    return df
+
+
+def version_pointer(facts: DataFrame, versions: DataFrame, key: str, version_key: str, *,
+                    at: str | None = None, start: str = "effective_ts",
+                    end: str = "effective_ts_end") -> DataFrame:
+    """Attach dimension version numbers to facts that carry the dimension's ``key``.
+
+    With ``at`` (a time column of the facts), only the version valid at that
+    time matches (``versions`` must carry ``start`` and ``end``); without it
+    every version of the key matches.  Fact columns come first.
+    """
+    if at is None:
+        return facts.join(versions.select(key, version_key), key, "inner")
+    return as_of_join(facts, versions.select(key, version_key, start, end), key, at,
+                      start=start, end=end).select("_f.*", f"_v.{version_key}")
+
+
 def date_pointer(fact: DataFrame, key: str, *, ts: str = "effective_ts", load_dts=None) -> DataFrame:
     """One ``(key, date_key, load_dts)`` per fact row: the calendar day of ``ts``."""
     stamp = F.localtimestamp() if load_dts is None else F.lit(load_dts).cast("timestamp_ntz")

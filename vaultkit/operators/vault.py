@@ -27,6 +27,30 @@ def _as_list(sources) -> list[DataFrame]:
     return [sources] if isinstance(sources, DataFrame) else list(sources)
 
 
+def first_seen(df: DataFrame, key, order_cols, columns=None) -> DataFrame:
+    """One row per ``key``: the row that comes first in ``order_cols`` (ascending, NULLs last).
+
+    ``columns`` (default: every column) are taken from that row.  A single
+    aggregate of a NULLs-last struct, so a hot key is reduced map-side; the
+    order should be total within a key for a deterministic pick.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = [c for c in (columns or df.columns) if c not in keys]
+    order = nulls_last_key(order_cols, prefix="o")
+    picked = df.groupBy(*keys).agg(
+        F.min(F.struct(order.alias("_o"), *[F.col(c) for c in columns])).alias("_first"))
+    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
+def collapse(df: DataFrame, latest: str = "load_dts") -> DataFrame:
+    """Distinct rows over every column except ``latest``, keeping its maximum.
+
+    NULLs group together.  This is how satellites drop copies and re-sends.
+    """
+    rest = [c for c in df.columns if c != latest]
+    return df.groupBy(*rest).agg(F.max(latest).alias(latest)).select(*df.columns)
+
+
 def hub(sources, key: str, id_col: str | None = None, *, business_key: str | None = None,
         load_dts: str = "load_dts", rec_src: str = DEFAULT_REC_SRC) -> DataFrame:
     """Distinct business keys with the earliest load time (first seen wins).
@@ -61,12 +85,8 @@ def link(sources, key: str, parts, *, load_dts: str = "load_dts",
         s.select(*[F.col(p).cast("string").alias(p) for p in parts], F.col(load_dts).alias("load_dts"))
         for s in _as_list(sources)
     ]).withColumn(key, composite_key(*parts))
-    order = nulls_last_key(["load_dts", *parts], prefix="o")
-    first = rows.groupBy(key).agg(
-        F.min(F.struct(order.alias("o"), *[F.col(p) for p in parts], F.col("load_dts"))).alias("_first")
-    )
-    return first.select(key, *[F.col(f"_first.{p}").alias(p) for p in parts],
-                        F.col("_first.load_dts").alias("load_dts"), F.lit(rec_src).alias("rec_src"))
+    first = first_seen(rows, key, ["load_dts", *parts], [*parts, "load_dts"])
+    return first.select(key, *parts, "load_dts", F.lit(rec_src).alias("rec_src"))
 
 
 def satellite(sources, key: str, attributes=(), *, effective_ts: str = "effective_ts",
@@ -83,10 +103,7 @@ def satellite(sources, key: str, attributes=(), *, effective_ts: str = "effectiv
                  *[F.col(a) for a in attributes])
         for s in _as_list(sources)
     ])
-    return (
-        rows.groupBy(key, "effective_ts", *attributes).agg(F.max("load_dts").alias("load_dts"))
-        .select(key, "load_dts", "effective_ts", *attributes, F.lit(rec_src).alias("rec_src"))
-    )
+    return collapse(rows).select(key, "load_dts", "effective_ts", *attributes, F.lit(rec_src).alias("rec_src"))
 
 
 def business_satellite(sat: DataFrame, key: str, name: str, *, effective_ts: str = "effective_ts",

@@ -240,22 +240,21 @@ class ShopVault:
             "sales_orderline_key", F.col("effective_ts").alias("t"), "line_total")
 
     def lines_with_product(self) -> DataFrame:
-        links = self.object("sales_orderline_product_l").select("sales_orderline_key", "product_key")
-        return self.line_versions().join(links, "sales_orderline_key")
+        return temporal.follow(self.line_versions(), self.object("sales_orderline_product_l"),
+                               "sales_orderline_key", "product_key")
 
     def lines_with_order(self) -> DataFrame:
-        links = self.object("sales_sales_orderline_l").select("sales_orderline_key", "sales_key")
-        return self.line_versions().join(links, "sales_orderline_key")
+        return temporal.follow(self.line_versions(), self.object("sales_sales_orderline_l"),
+                               "sales_orderline_key", "sales_key")
 
     def product_path(self, temporal_hops: bool) -> DataFrame:
         """Line versions with product versions: all of them, or the one valid at ``t``."""
         lines = self.lines_with_product()
         if not temporal_hops:
-            versions = self.object("product_main_sb").select("product_key", "product_main_s_key")
-            return lines.join(versions, "product_key")
-        versions = self.intervals("product_main_sb")
-        return temporal.as_of_join(lines, versions, "product_key", "t").select(
-            "_f.*", "_v.product_main_s_key")
+            return temporal.version_pointer(lines, self.object("product_main_sb"), "product_key",
+                                            "product_main_s_key")
+        return temporal.version_pointer(lines, self.intervals("product_main_sb"), "product_key",
+                                        "product_main_s_key", at="t")
 
     def order_context_path(self, temporal_hops: bool) -> DataFrame:
         lines = self.lines_with_order()
@@ -282,10 +281,10 @@ class ShopVault:
             resolved = temporal.as_of_join(lines, assignments, "product_key", "t").select(
                 "_f.*", "_v.product_subcategory_key")
         else:
-            links = self.object("product_product_subcategory_l").select(
-                "product_key", "product_subcategory_key", PPSL_KEY)
-            asserted = self.object("product_product_subcategory_l_s").select(PPSL_KEY)
-            resolved = lines.join(links, "product_key").join(asserted, PPSL_KEY).drop(PPSL_KEY)
+            resolved = temporal.follow_path(lines, [
+                (self.object("product_product_subcategory_l"), "product_key", ["product_subcategory_key", PPSL_KEY]),
+                (self.object("product_product_subcategory_l_s"), PPSL_KEY, []),
+            ]).drop(PPSL_KEY)
         names = self.versions("product_subcategory_sb").select(
             "product_subcategory_key", "product_subcategory_s_key", "name", "effective_ts", "effective_ts_end")
         return temporal.as_of_join(resolved, names, "product_subcategory_key", "t").select(
