@@ -82,6 +82,8 @@ def refresh(spark: SparkSession, feeds: dict, warehouse: str, *, load_dts=None,
     for name in BUSINESS_SATELLITES:
         v.use(name, write("business_vault", name, v.object(name)))
     for name, sb in INTERVALS.items():
+        # Versions with their end time feed the intervals and every as-of bridge.
+        v.use(f"versions:{sb}", write("business_vault", f"{sb}_versions", v.versions(sb)))
         write("business_vault", name, v.intervals(sb))
     v.use("effectivity", write("business_vault", "product_subcategory_effectivity",
                                v.product_subcategory_effectivity()))
