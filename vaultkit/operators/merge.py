@@ -13,8 +13,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +28,30 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _null_safe_anti(rows: DataFrame, existing: DataFrame, keys) -> DataFrame:
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    e = existing.select(*[F.col(k).alias(f"_e_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys])
-    return rows.join(e, cond, "left_anti")
+def new_keys(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is absent from ``existing`` (the NULL key is a key too).
+
+    Existing keys are first semi-joined to the batch's keys, so only the keys
+    the batch shares with the table cross the shuffle (Spark's runtime Bloom
+    filter prunes the table scan by the batch's keys when the batch is small);
+    the batch is then anti-joined to that small result.
+    """
+    batch_keys = rows.select(key).where(F.col(key).isNotNull())
+    present = existing.select(key).where(F.col(key).isNotNull()).join(batch_keys, key, "left_semi")
+    fresh = rows.where(F.col(key).isNotNull()).join(present, key, "left_anti")
+    if existing.where(F.col(key).isNull()).limit(1).count():
+        return fresh
+    return fresh.unionByName(rows.where(F.col(key).isNull()))
 
 
-def insert_new_keys(spark: SparkSession, path: str, rows: DataFrame, key) -> int:
+def insert_new_keys(spark: SparkSession, path: str, rows: DataFrame, key: str) -> int:
     """Append the rows of ``rows`` whose ``key`` is not yet in the table at ``path``.
 
     ``rows`` must already hold one row per key (a hub or link built from the
     new batch).  Returns the number of rows appended.
     """
     existing = read_table(spark, path)
-    new = rows if existing is None else _null_safe_anti(rows, existing, key)
+    new = rows if existing is None else new_keys(rows, existing, key)
     # Cut the lineage to the table before appending to it.
     new = new.checkpoint()
     count = new.count()
