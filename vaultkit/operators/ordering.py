@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import decimal as _decimal
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,16 +69,21 @@ def _bucket_of(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     The bucketed operators read their input several times (a count, a key
     sample, then two branches of the final plan); without this each read would
-    recompute the whole lineage, JSON parsing included.  Without a checkpoint
-    folder the input is returned as is and simply recomputed.
+    recompute the whole lineage, JSON parsing included.  Parquet keeps the
+    rereads columnar, so the key sample reads only the sort columns.  Without
+    a checkpoint folder the input is returned as is and simply recomputed.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/vaultkit/lineage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def range_buckets(df: DataFrame, order_cols, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
