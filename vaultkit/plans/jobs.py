@@ -27,6 +27,11 @@ def _vault(spark: SparkSession, root: str) -> ShopVault:
     return ShopVault.from_root(spark, root)
 
 
+def _shared_vault(spark: SparkSession, root: str) -> ShopVault:
+    """For jobs that build several objects from one feed: stage each feed once."""
+    return ShopVault.from_root(spark, root, stage_once=True)
+
+
 def _object(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return publish(_vault(spark, root).object(name), name)
@@ -97,7 +102,7 @@ def product_subcategory_effectivity(spark: SparkSession, root: str) -> DataFrame
 
 def _bridge(kind: str, temporal_hops: bool, name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return publish(_vault(spark, root).bridge(kind, temporal_hops), name)
+        return publish(_shared_vault(spark, root).bridge(kind, temporal_hops), name)
     job.__name__ = name
     return job
 
@@ -119,15 +124,15 @@ def sales_orderline_date_p(spark: SparkSession, root: str) -> DataFrame:
 
 def subcategory_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The main report: quarterly revenue by subcategory, every hop tested at the sale."""
-    return reports.subcategory_quarterly_revenue(_vault(spark, root), temporal_hops=True)
+    return reports.subcategory_quarterly_revenue(_shared_vault(spark, root), temporal_hops=True)
 
 
 def subcategory_quarterly_revenue_as_shipped(spark: SparkSession, root: str) -> DataFrame:
-    return reports.subcategory_quarterly_revenue(_vault(spark, root), temporal_hops=False)
+    return reports.subcategory_quarterly_revenue(_shared_vault(spark, root), temporal_hops=False)
 
 
 def online_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.online_revenue_by_year(_vault(spark, root))
+    return reports.online_revenue_by_year(_shared_vault(spark, root))
 
 
 def monthly_line_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -135,15 +140,15 @@ def monthly_line_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return reports.enriched_order_lines(_vault(spark, root))
+    return reports.enriched_order_lines(_shared_vault(spark, root))
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return reports.orphan_order_lines(_vault(spark, root))
+    return reports.orphan_order_lines(_shared_vault(spark, root))
 
 
 def null_key_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.null_key_report(_vault(spark, root))
+    return reports.null_key_report(_shared_vault(spark, root))
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +160,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def same_time_versions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.same_time_versions(_vault(spark, root))
+    return reports.same_time_versions(_shared_vault(spark, root))
 
 
 def current_product(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +168,7 @@ def current_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_snapshot_asof(spark: SparkSession, root: str) -> DataFrame:
-    return reports.product_snapshot_asof(_vault(spark, root))
+    return reports.product_snapshot_asof(_shared_vault(spark, root))
 
 
 def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +227,7 @@ def vault_from_mappings(spark: SparkSession, root: str) -> DataFrame:
 
 def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose header subtotal disagrees with the sum of their current order lines."""
-    return reports.order_total_mismatch(_vault(spark, root))
+    return reports.order_total_mismatch(_shared_vault(spark, root))
 
 
 def feed_delivery_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vaultkit.functions.keys import composite_key
 from vaultkit.operators import temporal, vault
+from vaultkit.operators.ordering import cut_lineage
 from vaultkit.sources.feeds import FieldSpec, parse_feed, read_feed, rejections, stage
 
 SUBCATEGORY = "subcategory_feed"
@@ -142,16 +143,19 @@ class ShopVault:
     delivered_at, line``); use :meth:`from_root` to read them from Parquet.
     ``where`` optionally maps a feed name to a row filter applied to its typed
     staging.  ``load_dts`` fixes the run time stamped on pointers (default: the
-    query's local time).
+    query's local time).  With ``stage_once`` each feed's typed staging is
+    written once as Parquet under the shared checkpoint folder when first used,
+    so a job that builds several objects from one feed parses its JSON once.
     """
 
     def __init__(self, spark: SparkSession, sources: dict, *, where: dict | None = None,
-                 load_dts=None, bucket_options: dict | None = None):
+                 load_dts=None, bucket_options: dict | None = None, stage_once: bool = False):
         self.spark = spark
         self.sources = dict(sources)
         self.where = dict(where or {})
         self.load_dts = load_dts
         self.bucket_options = dict(bucket_options or {})
+        self.stage_once = stage_once
         self._objects: dict[str, DataFrame] = {}
 
     @classmethod
@@ -165,7 +169,8 @@ class ShopVault:
     def staged(self, feed: str) -> DataFrame:
         key = f"stage:{feed}"
         if key not in self._objects:
-            self._objects[key] = stage(self.parsed(feed), FIELDS[feed], self.where.get(feed))
+            staged = stage(self.parsed(feed), FIELDS[feed], self.where.get(feed))
+            self._objects[key] = cut_lineage(staged) if self.stage_once else staged
         return self._objects[key]
 
     def rejected(self, feed: str) -> DataFrame:
