@@ -3,10 +3,13 @@
 * Hubs and links are insert-only: rows whose key is already present (compared
   NULL-safely, so the NULL key is a key too) are skipped, the rest appended.
   Re-running the same batch appends nothing.
+* Hubs and links first semi-join the existing keys to the batch, so only the
+  overlap is shuffled (a small batch is broadcast and the table is streamed).
 * Satellites are upserts: a new version is inserted, an existing one only moves
   its ``load_dts`` to the latest value.  The table is partitioned by the month
-  of ``effective_ts`` (a version's month never changes), so a batch rewrites
-  only the months it touches, with dynamic partition overwrite.  The merged
+  (or, for large streaming tables, the day) of ``effective_ts`` (a version's
+  period never changes), so a batch rewrites only the periods it touches, with
+  dynamic partition overwrite.  The merged
   months are checkpointed first, so the rewrite never reads the files it
   replaces.  Re-running the same batch rewrites identical rows.
 """
@@ -17,7 +20,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MONTH_COLUMN = "effective_month"
+# Partition column and its text format for each granularity of business time.
+PERIODS = {"month": ("effective_month", "yyyy-MM"), "day": ("effective_day", "yyyy-MM-dd")}
+MONTH_COLUMN = PERIODS["month"][0]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -60,44 +65,50 @@ def insert_new_keys(spark: SparkSession, path: str, rows: DataFrame, key: str) -
     return count
 
 
-def _month(ts: str = "effective_ts"):
-    return F.date_format(F.col(ts), "yyyy-MM")
+def _period(granularity: str):
+    column, fmt = PERIODS[granularity]
+    return column, F.date_format(F.col("effective_ts"), fmt)
 
 
-def write_satellite(sat: DataFrame, path: str) -> None:
-    """Write a satellite as a new table partitioned by the month of ``effective_ts``."""
-    sat.withColumn(MONTH_COLUMN, _month()).write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
+def write_satellite(sat: DataFrame, path: str, *, granularity: str = "month") -> None:
+    """Write a satellite as a new table partitioned by the month (or day) of ``effective_ts``."""
+    column, period = _period(granularity)
+    sat.withColumn(column, period).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_satellite(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def upsert_versions(spark: SparkSession, path: str, versions: DataFrame, version_cols) -> None:
+def upsert_versions(spark: SparkSession, path: str, versions: DataFrame, version_cols, *,
+                    granularity: str = "month") -> None:
     """Merge satellite ``versions`` into the table at ``path``.
 
     ``version_cols`` identify a version (every column except ``load_dts``).  A
     version present in both keeps the later ``load_dts``; no version is ever
-    removed.  Only the months present in ``versions`` are rewritten.
+    removed.  Only the periods (months, or days for large streaming tables)
+    present in ``versions`` are rewritten; ``granularity`` must match the one
+    the table was written with.
     """
     version_cols = list(version_cols)
-    batch = versions.withColumn(MONTH_COLUMN, _month())
+    column, period = _period(granularity)
+    batch = versions.withColumn(column, period)
     existing = read_table(spark, path)
     if existing is None:
-        batch.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(path)
+        batch.write.mode("overwrite").partitionBy(column).parquet(path)
         return
-    # The touched months: at most one per month of business time.
-    months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
-    if not months:
+    # The touched periods: at most one per month or day of business time.
+    periods = [r[0] for r in batch.select(column).distinct().collect()]
+    if not periods:
         return
-    named = [m for m in months if m is not None]
-    touched = F.col(MONTH_COLUMN).isin(named) if named else F.lit(False)
-    if None in months:
-        touched = touched | F.col(MONTH_COLUMN).isNull()
+    named = [p for p in periods if p is not None]
+    touched = F.col(column).isin(named) if named else F.lit(False)
+    if None in periods:
+        touched = touched | F.col(column).isNull()
     current = existing.where(touched).select(*batch.columns)
-    others = [c for c in batch.columns if c not in version_cols and c not in ("load_dts", MONTH_COLUMN)]
-    merged = current.unionByName(batch).groupBy(*version_cols, MONTH_COLUMN).agg(
+    others = [c for c in batch.columns if c not in version_cols and c not in ("load_dts", column)]
+    merged = current.unionByName(batch).groupBy(*version_cols, column).agg(
         F.max("load_dts").alias("load_dts"), *[F.max(c).alias(c) for c in others])
     merged = merged.select(*batch.columns).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_COLUMN).parquet(path))
+     .partitionBy(column).parquet(path))

@@ -114,10 +114,12 @@ def hub_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: st
 
 def satellite_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, quarantine: str, *,
                      fields, key: str, attributes, source_name: str, rec_src: str = "sales",
-                     available_now: bool = True, max_files_per_trigger: int | None = None):
+                     granularity: str = "month", available_now: bool = True,
+                     max_files_per_trigger: int | None = None):
     """Keep a satellite table current: new versions inserted, known ones re-stamped.
 
     Late, back-dated versions are inserted like any other; nothing is dropped.
+    ``granularity`` (``month`` or ``day``) sets the partitions a batch rewrites.
     """
     version_cols = [key, "effective_ts", *attributes]
 
@@ -125,7 +127,7 @@ def satellite_stream(spark: SparkSession, source_dir: str, target: str, checkpoi
         batch = batch.persist()
         parsed = parse_feed(batch)
         versions = vault.satellite(stage(parsed, fields), key, attributes, rec_src=rec_src)
-        merge.upsert_versions(spark, target, versions, version_cols)
+        merge.upsert_versions(spark, target, versions, version_cols, granularity=granularity)
         _quarantine_rejected(spark, source_name, parsed, fields, quarantine)
         batch.unpersist()
 
