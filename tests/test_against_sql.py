@@ -7,15 +7,10 @@ import pytest
 from tests.conftest import data_dir
 from tests.helpers import duckdb_rows, same_bag, spark_rows
 from vaultkit.plans import jobs
-from vaultkit.plans.sql import ORACLE_SQL
+from vaultkit.plans.sql import ORACLE_SQL, RUN_TIME_QUERIES
 
-# Columns holding the run time: compared only for being one value per result.
+# The run-time column: compared only for holding one value per result.
 RUN_TIME = "load_dts"
-RUN_TIME_QUERIES = {
-    "sales_orderline_product_vp", "sales_orderline_sales_context_vp", "sales_orderline_product_subcategory_vp",
-    "sales_orderline_product_vp_temporal", "sales_orderline_sales_context_vp_temporal",
-    "sales_orderline_product_subcategory_vp_temporal", "sales_orderline_date_p",
-}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -380,3 +380,12 @@ ORACLE_SQL = {
     "order_total_mismatch": ORDER_TOTAL_MISMATCH_SQL,
     "feed_delivery_daily": FEED_DELIVERY_DAILY_SQL,
 }
+
+# Queries whose ``load_dts`` is the run time: their SQL states every other column.
+RUN_TIME_QUERIES = frozenset({
+    "sales_orderline_product_vp", "sales_orderline_sales_context_vp", "sales_orderline_product_subcategory_vp",
+    "sales_orderline_product_vp_temporal", "sales_orderline_sales_context_vp_temporal",
+    "sales_orderline_product_subcategory_vp_temporal", "sales_orderline_date_p",
+})
+# Queries whose every column the SQL states exactly.
+EXACT_SQL = {name: sql for name, sql in ORACLE_SQL.items() if name not in RUN_TIME_QUERIES}
