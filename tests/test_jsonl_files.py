@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -32,12 +33,13 @@ def _write_files(rows, folder):
     return names
 
 
-def test_gzip_files_read_back_with_line_numbers(spark):
+@pytest.mark.parametrize("splittable", [False, True])
+def test_gzip_files_read_back_with_line_numbers(spark, splittable):
     feed = read_feed(spark, f"{data_dir()}/sf0.001", ORDER_LINE)
     rows = [tuple(r) for r in feed.select("file_name", "line_no", "line").distinct().collect()]
     folder = tempfile.mkdtemp(prefix="jsonl-", dir="/tmp")
     names = _write_files(rows, folder)
-    back = read_jsonl(spark, folder)
+    back = read_jsonl(spark, folder, splittable=splittable)
     got = [(names[r["file_name"]], r["line_no"], r["line"]) for r in back.collect()]
     ok, extra, missing = same_bag(got, rows)
     assert ok, (extra, missing)
