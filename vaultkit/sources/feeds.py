@@ -26,10 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     row group, which Parquet cannot split) is small by construction, so a
     round-robin repartition is cheap and lets the JSON parsing use every core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying partitions keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
