@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same bag of rows as DuckDB does."""
+"""Every job with DuckDB SQL returns the same bag of rows as DuckDB does."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ RUN_TIME = "load_dts"
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     root = f"{data_dir()}/{folder}"
     df = getattr(jobs, name)(spark, root)
     columns = [c for c in df.columns if not (name in RUN_TIME_QUERIES and c == RUN_TIME)]

@@ -25,7 +25,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_small_buckets_match_reference_sql(spark, name):
+def test_small_buckets_match_duckdb_sql(spark, name):
     root = f"{data_dir()}/sf0.01"
     v = ShopVault.from_root(spark, root, bucket_options=SMALL_BUCKETS)
     df = CASES[name](v)

@@ -15,7 +15,7 @@ CHECKED = ["product_main_sb", "sales_context_sb", "product_subcategory_effectivi
            "sales_orderline_product_subcategory_vp_temporal", "sales_orderline_sales_context_vp"]
 
 
-def test_refresh_layers_match_reference_sql(spark):
+def test_refresh_layers_match_duckdb_sql(spark):
     root = f"{data_dir()}/sf0.01"
     warehouse = scratch_dir(spark, "refresh-test")
     summary = refresh(spark, {f: read_feed(spark, root, f) for f in FEED_NAMES}, warehouse,

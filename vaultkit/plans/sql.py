@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the shop's vault, over the raw feed tables.
+"""DuckDB SQL stating what the shop's vault jobs return, over the raw feed tables.
 
 Each constant states, as one query over the four feed tables (registered as
 views named ``subcategory_feed``, ``product_feed``, ``order_header_feed`` and
