@@ -6,8 +6,8 @@ views named ``subcategory_feed``, ``product_feed``, ``order_header_feed`` and
 different engine, JSON parser and formulation (global and per-key window
 functions instead of range buckets), so agreement is a real check.
 
-Known gap: DuckDB accepts a repeated name inside a nested object; the checks
-below reject repeated names at the top level only.
+DuckDB's parser accepts repeated names, so they are found with ``json_tree``
+at every depth of the document.
 """
 
 from __future__ import annotations
@@ -50,11 +50,16 @@ def _typed(column: str, field: str, kind: str) -> tuple[str, str]:
     return f"{value} AS {column}", bad
 
 
+# Repeated names inside any object of a document (array elements excluded).
+REPEATED_NAMES = r"""(SELECT count(*) FROM (SELECT parent, key FROM json_tree(j)
+      WHERE key IS NOT NULL AND NOT regexp_matches(fullkey, '\[[0-9]+\]$')
+      GROUP BY parent, key HAVING count(*) > 1))"""
+
+
 def _parsed(feed: str) -> str:
     return f"""(SELECT *,
         NOT regexp_matches(line, {BLANK}) AS nonblank,
-        j IS NOT NULL AND (json_type(j) <> 'OBJECT'
-            OR len(json_keys(j)) = len(list_distinct(json_keys(j)))) AS ok
+        j IS NOT NULL AND {REPEATED_NAMES} = 0 AS ok
       FROM (SELECT file_name, line_no, delivered_at, line, try_cast(line AS JSON) AS j FROM {feed}))"""
 
 
