@@ -19,6 +19,7 @@ def _feed(spark, lines):
     return spark.createDataFrame(rows, "file_name string, line_no bigint, delivered_at timestamp_ntz, line string")
 
 
+# Made-up lines for the test; many are deliberately malformed.
 @pytest.mark.parametrize("line, ok, kind", [
     ('{"A":1}', True, "object"),
     ("[1,2]", True, "array"),
@@ -98,6 +99,7 @@ def test_decimals_round_to_four_places(spark, text, expected):
     assert rejected == [] and row["d"] == Decimal(expected)
 
 
+# Made-up documents with values of the wrong kind, for the test.
 @pytest.mark.parametrize("line", ['{"N":"two"}', '{"N":"n/a"}', '{"D":"1e3"}', '{"B":"yes"}', '{"B":1}',
                                   '{"B":"true"}', '{"T":"2021-04-31T00:00:00"}', '{"T":20210101}',
                                   '{"T":"2021-01-01T00:00"}', '{"S":{"x":1}}', '{"S":[1]}',

@@ -39,6 +39,7 @@ def test_generated_objects_parse_with_their_field_count(spark, docs):
         assert got[i]["parsed"] and got[i]["kind"] == "object" and got[i]["n"] == len(d)
 
 
+# Generated documents are made malformed on purpose for the test.
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(doc=DOCS, tail=st.sampled_from([" x", "{}", "]", "1", ",{}", "}"]))
 def test_repeated_names_and_trailing_content_are_rejected(spark, doc, tail):
