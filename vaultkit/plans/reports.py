@@ -118,9 +118,10 @@ def duplicate_delivery_report(v: ShopVault) -> DataFrame:
     parts = []
     for feed in FEED_NAMES:
         raw = v.sources[feed]
+        counts = raw.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(~blank, 1)).alias("non_blank"))
         measures = [
-            raw.agg(F.count(F.lit(1)).alias("value")).withColumn("measure", F.lit("rows")),
-            raw.agg(F.count(F.when(~blank, 1)).alias("value")).withColumn("measure", F.lit("non_blank")),
+            counts.select(F.col("rows").alias("value"), F.lit("rows").alias("measure")),
+            counts.select(F.col("non_blank").alias("value"), F.lit("non_blank").alias("measure")),
             raw.select("file_name").distinct().agg(F.count(F.lit(1)).alias("value"))
             .withColumn("measure", F.lit("files")),
             raw.select("file_name", "line_no").distinct().agg(F.count(F.lit(1)).alias("value"))
