@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.conftest import data_dir
 from tests.helpers import duckdb_rows, same_bag, spark_rows
-from vaultkit.plans import mappings
+from vaultkit.plans import jobs, mappings
 from vaultkit.plans.model import FEED_NAMES, RAW_VAULT, ShopVault
 from vaultkit.plans.refresh import refresh
 from vaultkit.plans.sql import ORACLE_SQL
@@ -49,3 +49,11 @@ def test_disabled_targets_and_source_filters(spark):
     built = mappings.build_vault(targets, tables, mappings.SHOP_COLUMN_MAPPINGS, {"product_feed": v.staged("product_feed")})
     assert list(built) == ["product_h"]
     assert built["product_h"].where("product_key IS NULL").count() == 0
+
+
+def test_point_in_time_table_is_partitioned_by_snapshot(spark):
+    df = jobs.product_pit_monthly(spark, f"{data_dir()}/sf0.001")
+    files = df.inputFiles()
+    assert files and all("snapshot_ts=" in f for f in files)
+    assert df.schema["snapshot_ts"].dataType.simpleString() == "timestamp_ntz"
+    assert df.select("snapshot_ts").distinct().count() <= 73
