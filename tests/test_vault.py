@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
+
 from vaultkit.functions.calendar import calendar
 from vaultkit.functions.keys import composite_key
 from vaultkit.operators import temporal, vault
@@ -68,3 +70,16 @@ def test_effectivity_a_to_b_to_a_gives_two_links_three_intervals(spark):
 def test_calendar_first_day(spark):
     row = calendar(spark, "2000-01-01", 3).orderBy("date_key").first()
     assert tuple(row)[1:] == ("2000-Q1", "2000-01", "2000-V52", 2000, 1, "Jan", 1, "6", 52, 1)
+
+
+def test_calendar_matches_duckdb_for_every_day(spark):
+    got = [tuple(r) for r in calendar(spark).collect()]
+    want = duckdb.connect().execute("""
+        SELECT d, year(d) || '-Q' || quarter(d), year(d) || '-' || lpad(CAST(month(d) AS VARCHAR), 2, '0'),
+               year(d) || '-V' || lpad(CAST(weekofyear(d) AS VARCHAR), 2, '0'), year(d), month(d),
+               strftime(d, '%b'), day(d), CAST(isodow(d) AS VARCHAR), weekofyear(d), dayofyear(d)
+        FROM (SELECT CAST(DATE '2000-01-01' + INTERVAL (i) DAY AS DATE) AS d FROM range(20000) t(i))""").fetchall()
+    assert sorted(got) == sorted(want)
+    assert max(r[0] for r in got) == dt.date(2054, 10, 3)
+    # The calendar year paired with the ISO week differs from the ISO year on some days.
+    assert sum(1 for r in got if (r[9] >= 52 and r[5] == 1) or (r[9] == 1 and r[5] == 12)) == 93
