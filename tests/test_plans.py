@@ -8,9 +8,12 @@ operators choose only for inputs of at most ``rows_per_bucket`` rows.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vaultkit.plans import jobs
+from vaultkit.plans.model import FIELDS
+from vaultkit.sources.feeds import parse_feed, read_feed, stage
 
 BATCH_JOBS = [
     "stage_order_line", "feed_validation", "landing_jsonl_scan", "sales_orderline_measures_s", "product_main_sb",
@@ -43,3 +46,10 @@ def test_staging_parses_each_line_once(spark):
     df = jobs.stage_order_line(spark, f"{data_dir()}/sf0.001")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat([") == 1
+
+
+def test_delivery_time_filter_reaches_the_scan(spark):
+    feed = read_feed(spark, f"{data_dir()}/sf0.001", "order_line_feed").where(
+        F.col("delivered_at") >= F.lit("2024-01-01").cast("timestamp_ntz"))
+    plan = stage(parse_feed(feed), FIELDS["order_line_feed"])._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(delivered_at), GreaterThanOrEqual(delivered_at," in plan
