@@ -65,6 +65,8 @@ assert set(HUBS) | set(LINKS) | set(SATELLITES) | set(BUSINESS_SATELLITES) <= se
 def _staging(feed: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return _vault(spark, root).staged(feed)
+    job.__name__ = f"stage_{feed}"
+    job.__doc__ = f"Typed staging of every valid document of ``{feed}``."
     return job
 
 
@@ -85,18 +87,22 @@ def landing_jsonl_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_version_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Validity interval of every product version, for as-of lookups."""
     return _vault(spark, root).intervals("product_main_sb")
 
 
 def subcategory_version_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Validity interval of every subcategory name version."""
     return _vault(spark, root).intervals("product_subcategory_sb")
 
 
 def sales_context_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Validity interval of every order context version."""
     return _vault(spark, root).intervals("sales_context_sb")
 
 
 def product_subcategory_effectivity(spark: SparkSession, root: str) -> DataFrame:
+    """Product-to-subcategory assignments with validity intervals driven by the product."""
     return _vault(spark, root).product_subcategory_effectivity()
 
 
@@ -104,6 +110,9 @@ def _bridge(kind: str, temporal_hops: bool, name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return publish(_shared_vault(spark, root).bridge(kind, temporal_hops), name)
     job.__name__ = name
+    job.__doc__ = (f"Bridge ``{name}``: each order line version to its {kind.replace('_', ' ')} "
+                   f"version{'s' if not temporal_hops else ''}, "
+                   f"{'every hop tested at the line time' if temporal_hops else 'as shipped'}.")
     return job
 
 
@@ -119,6 +128,7 @@ sales_orderline_product_subcategory_vp_temporal = _bridge(
 
 
 def sales_orderline_date_p(spark: SparkSession, root: str) -> DataFrame:
+    """Date pointer: the calendar day of each order line version."""
     return publish(_vault(spark, root).date_pointer(), "sales_orderline_date_p")
 
 
@@ -128,50 +138,62 @@ def subcategory_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subcategory_quarterly_revenue_as_shipped(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly subcategory revenue through the bridge that tests time on the last hop only."""
     return reports.subcategory_quarterly_revenue(_shared_vault(spark, root), temporal_hops=False)
 
 
 def online_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue per year, split by the order's online flag at the line's time."""
     return reports.online_revenue_by_year(_shared_vault(spark, root))
 
 
 def monthly_line_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Line versions and revenue per calendar month (from 2000-01-01)."""
     return reports.monthly_line_revenue(_vault(spark, root))
 
 
 def enriched_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line versions with product and subcategory attributes as they were at the line's time."""
     return reports.enriched_order_lines(_shared_vault(spark, root))
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order line links whose product or order was never delivered."""
     return reports.orphan_order_lines(_shared_vault(spark, root))
 
 
 def null_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and NULL-key rows of each of the 14 raw vault objects."""
     return reports.null_key_report(_shared_vault(spark, root))
 
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: rows, files, lines appended twice and documents delivered more than once."""
     return reports.duplicate_delivery_report(_vault(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Staged documents that arrived after a newer version of their key."""
     return reports.late_arrival_report(_vault(spark, root))
 
 
 def same_time_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Keys with several versions at one effective time, per satellite."""
     return reports.same_time_versions(_shared_vault(spark, root))
 
 
 def current_product(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every product (type-1 view)."""
     return reports.current_product(_vault(spark, root))
 
 
 def product_snapshot_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's version and subcategory as of 2023-01-01 00:00:00."""
     return reports.product_snapshot_asof(_shared_vault(spark, root))
 
 
 def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every order line with its order and product."""
     return reports.current_order_lines(_vault(spark, root))
 
 
