@@ -27,11 +27,14 @@ def build_session(master: str | None = None, app_name: str = "vaultkit", **conf)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (required for scratch data)."""
+    """The shared folder for intermediate tables.
+
+    That is the folder named by ``spark.checkpoint.dir``, or the one given to
+    ``SparkContext.setCheckpointDir``.  A session without either uses a folder
+    in its warehouse, which the driver and all executors share as well.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
