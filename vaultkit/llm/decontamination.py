@@ -103,7 +103,7 @@ def find_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", t
 def drop_contaminated(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, with all their columns."""
     hit = find_passages(docs, windows, id_col, text_col).where("n_hit > 0").select(F.col("row_key").alias("_hit"))
-    return docs.join(hit, F.xxhash64(id_col, text_col) == F.col("_hit"), "left_anti")
+    return docs.join(hit, F.xxhash64(docs[id_col], docs[text_col]) == hit["_hit"], "left_anti")
 
 
 def cut_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,8 +113,9 @@ def cut_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", te
     """
     hit = find_passages(docs, windows, id_col, text_col).where("n_hit > 0").select(
         F.col("row_key").alias("_hit"), F.col("spans").alias("_spans")).dropDuplicates(["_hit"])
-    kept = "regexp_extract_all({0}, '(?s).*?{1}|.+$', 0)".format(f"`{text_col}`", WORD.replace("\\", "\\\\"))
-    shorter = F.array_join(F.filter(F.expr(kept), lambda piece, i: ~F.exists(
-        "_spans", lambda s: (i >= s["start"]) & (i < s["start"] + s["length"]))), "")
-    joined = docs.join(hit, F.xxhash64(id_col, text_col) == F.col("_hit"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_hit").isNull(), F.col(text_col)).otherwise(shorter)).select(*docs.columns)
+    pieces = F.regexp_extract_all(docs[text_col], F.lit(f"(?s).*?{WORD}|.+$"), F.lit(0))
+    shorter = F.array_join(F.filter(pieces, lambda piece, i: ~F.exists(
+        hit["_spans"], lambda s: (i >= s["start"]) & (i < s["start"] + s["length"]))), "")
+    text = F.when(hit["_hit"].isNull(), docs[text_col]).otherwise(shorter).alias(text_col)
+    return docs.join(hit, F.xxhash64(docs[id_col], docs[text_col]) == hit["_hit"], "left").select(
+        *[text if column == text_col else docs[column] for column in docs.columns])

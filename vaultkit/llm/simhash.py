@@ -147,4 +147,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row of every component, that with the smallest id, with all its columns."""
     gone = near_duplicates(docs, id_col, text_col, **options).where("doc_id <> component_id").select(
         F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
