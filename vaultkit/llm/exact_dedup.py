@@ -50,7 +50,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 key=F.xxhash64, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, DataFrame]:
     """Index the texts of ``docs``; returns ``(entries, index)``.
 
-    ``entries`` has each row's ``doc_id``, ``key`` and ``text_sha256``.
+    ``entries`` has each row's ``doc_id``, ``raw`` (a hash of the text as it is), ``key`` and ``text_sha256``.
     ``index`` has one row per different text: ``bucket``, ``key``, ``place`` in
     the chain of texts with that key, ``text_sha256``, ``keep_id`` (the smallest
     id) and ``group_size``.  ``key`` maps a text column to a 64-bit number.
@@ -59,8 +59,10 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     entries = stored(rows.withColumn("text", normalised("text")).select(
         "doc_id", "raw", key("text").alias("key"), F.sha2("text", 256).alias("text_sha256")), "text-keys")
     same = [F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
-    by_digest = entries.groupBy("key", "text_sha256").agg(*same)
-    repeated = entries.join(by_digest.where("group_size > 1"), ["key", "text_sha256"], "left_semi").select("raw").distinct()
+    # Copies with the same white space are one row from here on.
+    variants = entries.groupBy("raw", "key", "text_sha256").agg(*same)
+    by_digest = variants.groupBy("key", "text_sha256").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    repeated = variants.join(by_digest.where("group_size > 1"), ["key", "text_sha256"], "left_semi").select("raw")
     # Grouping by the text itself compares the bytes.
     compared = rows.join(repeated, "raw", "left_semi").select("doc_id", normalised("text").alias("text")).groupBy("text").agg(*same).select(
         key("text").alias("key"), F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
@@ -81,12 +83,18 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     so they stay or go together.  A row without an id goes if a copy has one;
     if none has, all stay.  Other columns of ``docs`` are ignored.
     """
+    return _judged(docs, id_col, text_col, **options).drop("raw")
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, **options) -> DataFrame:
     entries, index = build_index(docs, id_col, text_col, **options)
     return entries.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "raw")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that :func:`find_copies` keeps, with all their columns."""
-    gone = find_copies(docs, id_col, text_col, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    gone = _judged(docs, id_col, text_col, **options).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_gone"), F.col("raw").alias("_raw"))
+    same = docs[id_col].eqNullSafe(gone["_gone"]) & (F.xxhash64(docs[text_col]) == gone["_raw"])
+    return docs.join(gone, same, "left_anti")
