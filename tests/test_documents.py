@@ -99,11 +99,17 @@ def test_decimals_round_to_four_places(spark, text, expected):
     assert rejected == [] and row["d"] == Decimal(expected)
 
 
+@pytest.mark.parametrize("text", ["12.50", "7.0", "1e3", "-0.10", "123456789012345678901234567890123456789012"])
+def test_strings_keep_the_text_of_numbers(spark, text):
+    row, rejected = _typed(spark, f'{{"x":"a \\" 5.0","N":2,"S":{text}}}')
+    assert rejected == [] and row["s"] == text and row["n"] == 2
+
+
 # Made-up documents with values of the wrong kind, for the test.
 @pytest.mark.parametrize("line", ['{"N":"two"}', '{"N":"n/a"}', '{"D":"1e3"}', '{"B":"yes"}', '{"B":1}',
                                   '{"B":"true"}', '{"T":"2021-04-31T00:00:00"}', '{"T":20210101}',
                                   '{"T":"2021-01-01T00:00"}', '{"S":{"x":1}}', '{"S":[1]}',
-                                  '{"N":99999999999999999999}'])
+                                  '{"N":99999999999999999999}', '{"N":"12\\n"}', '{"T":"2024-01-01\\n"}'])
 def test_values_of_the_wrong_kind_are_bad(spark, line):
     row, rejected = _typed(spark, line)
     assert row is None and rejected == ["bad_value"]

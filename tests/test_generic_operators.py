@@ -40,8 +40,8 @@ def test_numbering_and_intervals_over_events(spark):
         F.col("user_id").cast("string").alias("user_key"), F.col("ts").alias("effective_ts"),
         F.col("ts").alias("load_dts"), "event_type")
     sat = vault.satellite(rows, "user_key", ["event_type"])
-    numbered = vault.business_satellite(sat, "user_key", "n", rows_per_bucket=500, max_buckets=64)
-    ended = temporal.end_date(numbered, "user_key", "n", rows_per_bucket=500, max_buckets=64)
+    numbered = vault.business_satellite(sat, "user_key", "n", rows_per_bucket=500)
+    ended = temporal.end_date(numbered, "user_key", "n", rows_per_bucket=500)
     want = _duck("sf0.01", """
         WITH s AS (SELECT CAST(user_id AS VARCHAR) AS user_key, max(ts) AS load_dts, ts AS effective_ts,
                           event_type, 'sales' AS rec_src FROM events GROUP BY user_id, ts, event_type),

@@ -10,7 +10,7 @@ from vaultkit.plans import reports
 from vaultkit.plans.model import ShopVault
 from vaultkit.plans.sql import ORACLE_SQL
 
-SMALL_BUCKETS = {"rows_per_bucket": 60, "max_buckets": 128}
+SMALL_BUCKETS = {"rows_per_bucket": 60}
 
 CASES = {
     "product_main_sb": lambda v: v.object("product_main_sb"),

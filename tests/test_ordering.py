@@ -30,7 +30,7 @@ SCHEMA = "k string, ts timestamp_ntz, amount decimal(18,4), id int"
 def test_dense_number_matches_global_row_number(spark):
     df = spark.createDataFrame(_rows(3000), SCHEMA)
     order = ["ts", "k", "amount", "id"]
-    got = dense_number(df, order, "n", rows_per_bucket=97, max_buckets=64)
+    got = dense_number(df, order, "n", rows_per_bucket=97)
     want = df.withColumn("n", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in order])))
     assert sorted(map(tuple, got.select("id", "n").collect())) == sorted(map(tuple, want.select("id", "n").collect()))
     numbers = [r[0] for r in got.select("n").collect()]
@@ -39,7 +39,7 @@ def test_dense_number_matches_global_row_number(spark):
 
 def test_next_within_matches_lead_over_key(spark):
     df = spark.createDataFrame(_rows(2500, seed=3), SCHEMA)
-    got = next_within(df, "k", ["ts", "id"], ["ts"], rows_per_bucket=50, max_buckets=200)
+    got = next_within(df, "k", ["ts", "id"], ["ts"], rows_per_bucket=50)
     w = Window.partitionBy("k").orderBy(F.col("ts").asc_nulls_last(), "id")
     want = df.withColumn("next_ts", F.lead("ts").over(w))
     assert sorted(map(tuple, got.select("id", "next_ts").collect()), key=str) == \
@@ -55,8 +55,15 @@ def test_single_bucket_path(spark):
 def test_max_before_matches_running_window(spark):
     from vaultkit.operators.ordering import max_before
     df = spark.createDataFrame(_rows(2500, seed=5), SCHEMA)
-    got = max_before(df, "k", ["id"], "amount", "prev_max", rows_per_bucket=40, max_buckets=300)
+    got = max_before(df, "k", ["id"], "amount", "prev_max", rows_per_bucket=40)
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("prev_max", F.max("amount").over(w))
     assert sorted(map(tuple, got.select("id", "prev_max").collect())) == \
         sorted(map(tuple, want.select("id", "prev_max").collect()))
+
+
+def test_over_a_thousand_buckets(spark):
+    df = spark.createDataFrame(_rows(3000, seed=9), SCHEMA)
+    got = dense_number(df, ["ts", "id"], "n", rows_per_bucket=2)
+    want = df.withColumn("n", F.row_number().over(Window.orderBy(F.col("ts").asc_nulls_last(), "id")))
+    assert sorted(map(tuple, got.select("id", "n").collect())) == sorted(map(tuple, want.select("id", "n").collect()))

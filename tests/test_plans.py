@@ -1,7 +1,7 @@
 """Plan checks: every job plans without Python UDFs, nested-loop joins or cartesian products.
 
 Single-partition exchanges are allowed only below a window over the bucket
-table (at most ``max_buckets`` rows) or in the one-bucket case, which the
+table (one row per bucket) or in the one-bucket case, which the
 operators choose only for inputs of at most ``rows_per_bucket`` rows.
 """
 

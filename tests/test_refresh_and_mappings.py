@@ -57,3 +57,14 @@ def test_point_in_time_table_is_partitioned_by_snapshot(spark):
     assert files and all("snapshot_ts=" in f for f in files)
     assert df.schema["snapshot_ts"].dataType.simpleString() == "timestamp_ntz"
     assert df.select("snapshot_ts").distinct().count() <= 73
+
+
+def test_rejected_lines_are_written_to_quarantine(spark, tmp_path):
+    from collections import Counter
+
+    from vaultkit.plans import jobs
+
+    root = f"{data_dir()}/sf0.001"
+    jobs.feed_validation(spark, root, f"{tmp_path}/quarantine")
+    written = Counter(map(tuple, spark.read.parquet(f"{tmp_path}/quarantine").collect()))
+    assert written == Counter(map(tuple, ShopVault.from_root(spark, root).feed_validation().collect())) and written

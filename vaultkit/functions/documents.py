@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 # White space only (Unicode-aware), the definition of a blank line.
 BLANK_LINE = r"(?U)^\s*$"
 # A text holding a plain decimal number: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Date, optionally followed by T or a space and a time with an optional fraction.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
+
+# Up to and including the next number token outside of strings: what precedes it, and the number.
+NUMBER_TOKEN = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 # Names of the variant types returned by ``schema_of_variant`` for scalars.
 _NUMBER_TYPES = ("BIGINT", "DOUBLE")
@@ -106,6 +109,16 @@ def value_text(value) -> Column:
     return F.try_variant_get(_col(value), "$", "string")
 
 
+def changes_number_text(vtype) -> Column:
+    """True for numbers whose text a variant does not keep: all but plain integers of up to 64 bits."""
+    return F.coalesce(_is_number(_col(vtype)) & (_col(vtype) != "BIGINT"), F.lit(False))
+
+
+def with_quoted_numbers(line) -> Column:
+    """The line's document with every number as a string, so that its text stays as delivered."""
+    return F.try_parse_json(F.regexp_replace(_col(line), NUMBER_TOKEN, '$1"$2"'))
+
+
 # Each reader takes a field's variant type name (``VOID`` for JSON null, NULL
 # when the field is absent) and its text, computed once per field, and returns
 # the typed value and a flag that is true when a present value cannot be cast.

@@ -1,122 +1,60 @@
 """Order-dependent operators that stay parallel on skewed and very large inputs.
 
 A plain ``row_number()`` over an unpartitioned window, or ``lead()`` over a
-window partitioned by a hot key, runs in one task.  Both operators here first
-cut the whole sort order into range buckets:
-
-1. count the rows and pick the number of buckets from a target bucket size;
-2. sample the sort key, sort the (bounded) sample and freeze ``B - 1`` split
-   points as literals;
-3. assign each row its bucket with a binary search written as nested ``CASE``
-   expressions over those literals.
-
-Because the splits are literals, every evaluation of the plan (including a
-recomputation after a lost executor) assigns the same bucket to the same row,
-so a count branch and a numbering branch always agree.  Splits are taken on
-the *whole* sort key, so a single hot key or a single popular timestamp is
-spread over many buckets.  Per-bucket work is an ordinary window; the glue
-between buckets is a table with one row per bucket (at most ``max_buckets``),
-which is the only thing ever broadcast.
+window partitioned by a hot key, runs in one task.  The operators here first
+deal the rows into ranges of the *whole* sort order, so that a single hot key or
+a single popular timestamp is spread over many ranges.  The dealt table is
+written with its range number as a column: every later read sees the same
+ranges, also after an executor is lost.  The number of ranges follows from the
+number of rows and has no upper limit.  Work inside a range is an ordinary
+window; the glue between ranges is a table with one row per range.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import decimal as _decimal
 import math
-import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vaultkit.functions.keys import nulls_last_key
+from vaultkit.session import scratch_dir
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 1024
-_OVERSAMPLE = 32
-_SEED = 20240101
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, T.TimestampType):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, (T.DateType, T.DecimalType)):
-        return F.lit(str(value)).cast(dtype)
-    if isinstance(value, (_dt.datetime, _dt.date, _decimal.Decimal)):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _struct_literal(row, dtype: T.StructType) -> Column:
-    return F.struct(*[
-        _literal(row[f.name], f.dataType).alias(f.name) for f in dtype.fields
-    ])
-
-
-def _bucket_of(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
-    # Bucket i holds keys with splits[i-1] <= key < splits[i].
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < splits[mid - 1], _bucket_of(key, splits, lo, mid - 1)).otherwise(
-        _bucket_of(key, splits, mid, hi)
-    )
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    The bucketed operators read their input several times (a count, a key
-    sample, then two branches of the final plan); without this each read would
-    recompute the whole lineage, JSON parsing included.  Parquet keeps the
-    rereads columnar, so the key sample reads only the sort columns.  Without
-    a checkpoint folder the input is returned as is and simply recomputed.
+    The bucketed operators read their input several times; without this each
+    read would recompute the whole lineage, JSON parsing included.  Parquet
+    keeps the rereads columnar.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/vaultkit/lineage-{uuid.uuid4().hex}"
+    path = scratch_dir(df.sparkSession, "lineage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
+def _ascending(order_cols) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in order_cols]
 
-def range_buckets(df: DataFrame, order_cols, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> tuple[Column, int]:
-    """Return ``(bucket_expression, bucket_count)`` for ordered range buckets.
 
-    Buckets are numbered ``0..B-1`` in ascending order of ``order_cols``
-    (ascending, NULLs last).  This runs two small jobs: a count and a sample of
-    at most about ``32 * B`` sort keys.
+def range_buckets(df: DataFrame, order_cols, *, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+    """Store ``df`` with a column ``_bucket``; returns it and the number of buckets.
+
+    Buckets are numbered in ascending order of ``order_cols`` (NULLs last) and
+    hold about ``rows_per_bucket`` rows each.
     """
-    key = nulls_last_key(order_cols)
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
+    df = cut_lineage(df)
+    buckets = max(1, math.ceil(df.count() / max(1, rows_per_bucket)))
     if buckets == 1:
-        return F.lit(0), 1
-    fraction = min(1.0, _OVERSAMPLE * buckets / n)
-    keyed = df.select(key.alias("k"))
-    dtype = keyed.schema["k"].dataType
-    sample = [r["k"] for r in keyed.sample(False, fraction, _SEED).orderBy("k").collect()]
-    if not sample:
-        return F.lit(0), 1
-    picks = []
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]
-        if not picks or row != picks[-1]:
-            picks.append(row)
-    splits = [_struct_literal(r, dtype) for r in picks]
-    return _bucket_of(key, splits, 0, len(splits)), len(splits) + 1
+        return df.withColumn("_bucket", F.lit(0)), 1
+    dealt = df.repartitionByRange(buckets, *_ascending(order_cols)).withColumn("_bucket", F.spark_partition_id())
+    return cut_lineage(dealt), buckets
 
 
 def dense_number(df: DataFrame, order_cols, name: str, *,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Put a gap-free global number ``1..N`` first, in ``order_cols`` order.
 
     Equivalent to ``row_number() OVER (ORDER BY order_cols ASC NULLS LAST)``
@@ -124,11 +62,8 @@ def dense_number(df: DataFrame, order_cols, name: str, *,
     single task sees the whole table.  ``order_cols`` should make the order
     total; ties are numbered in an unspecified order.
     """
-    df = cut_lineage(df)
-    bucket, count = range_buckets(df, order_cols, rows_per_bucket=rows_per_bucket,
-                                  max_buckets=max_buckets)
+    with_bucket, count = range_buckets(df, order_cols, rows_per_bucket=rows_per_bucket)
     columns = df.columns
-    with_bucket = df.withColumn("_bucket", bucket)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     numbered = with_bucket.withColumn("_rn", F.row_number().over(within))
     if count == 1:
@@ -136,16 +71,14 @@ def dense_number(df: DataFrame, order_cols, name: str, *,
     sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    # At most ``max_buckets`` rows: a proven bound for the broadcast.
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
+        numbered.join(offsets, "_bucket")
         .select((F.col("_offset") + F.col("_rn")).cast("bigint").alias(name), *columns)
     )
 
 
 def next_within(df: DataFrame, by, order_cols, values, *, prefix: str = "next_",
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``lead(value)`` within groups ``by`` ordered by ``order_cols`` (NULLs last).
 
     Same result as ``lead(v) OVER (PARTITION BY by ORDER BY order_cols)``
@@ -156,10 +89,7 @@ def next_within(df: DataFrame, by, order_cols, values, *, prefix: str = "next_",
     by = [by] if isinstance(by, str) else list(by)
     values = [values] if isinstance(values, str) else list(values)
     full_order = by + [c for c in order_cols if c not in by]
-    df = cut_lineage(df)
-    bucket, count = range_buckets(df, full_order, rows_per_bucket=rows_per_bucket,
-                                  max_buckets=max_buckets)
-    with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket, count = range_buckets(df, full_order, rows_per_bucket=rows_per_bucket)
     row_key = nulls_last_key(full_order)
     payload = F.struct(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)],
                        *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)])
@@ -170,8 +100,7 @@ def next_within(df: DataFrame, by, order_cols, values, *, prefix: str = "next_",
             F.min(F.struct(row_key.alias("k"), payload.alias("p"))).alias("_first"))
         following = firsts.select(
             "_bucket", F.lead(F.col("_first.p")).over(Window.orderBy("_bucket")).alias("_carry"))
-        # One row per bucket, bounded by ``max_buckets``.
-        staged = staged.join(F.broadcast(following), "_bucket", "left").withColumn(
+        staged = staged.join(following, "_bucket", "left").withColumn(
             "_next", F.coalesce("_next", "_carry"))
     same_group = F.lit(True)
     for i, c in enumerate(by):
@@ -184,8 +113,7 @@ def next_within(df: DataFrame, by, order_cols, values, *, prefix: str = "next_",
 
 
 def max_before(df: DataFrame, by, order_cols, value: str, name: str, *,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``name``: the greatest ``value`` among earlier rows of the same group.
 
     Same result as ``max(value) OVER (PARTITION BY by ORDER BY order_cols ROWS
@@ -197,10 +125,7 @@ def max_before(df: DataFrame, by, order_cols, value: str, name: str, *,
     """
     by = [by] if isinstance(by, str) else list(by)
     full_order = by + [c for c in order_cols if c not in by]
-    df = cut_lineage(df)
-    bucket, count = range_buckets(df, full_order, rows_per_bucket=rows_per_bucket,
-                                  max_buckets=max_buckets)
-    with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket, count = range_buckets(df, full_order, rows_per_bucket=rows_per_bucket)
     earlier = (Window.partitionBy("_bucket", *by).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
                .rowsBetween(Window.unboundedPreceding, -1))
     local = with_bucket.withColumn(name, F.max(value).over(earlier))

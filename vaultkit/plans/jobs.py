@@ -76,9 +76,12 @@ stage_order_header = _staging(ORDER_HEADER)
 stage_order_line = _staging(ORDER_LINE)
 
 
-def feed_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected line of the four feeds with its reason."""
-    return _vault(spark, root).feed_validation()
+def feed_validation(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Write every rejected line of the four feeds with its reason to a quarantine table, and read it.
+
+    ``quarantine`` is the table's folder; by default it is a new one below the checkpoint folder.
+    """
+    return materialize(_vault(spark, root).feed_validation(), quarantine or scratch_dir(spark, "quarantine"), mode="errorifexists")
 
 
 def landing_jsonl_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _typed(column: str, field: str, kind: str) -> tuple[str, str]:
     x = f"(j->>'$.\"{field}\"')"
     present = f"({t} IS NOT NULL AND {t} <> 'NULL')"
     number = f"{t} IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
-    plain = f"({t} = 'VARCHAR' AND regexp_full_match({x}, '{PLAIN_NUMBER[1:-1]}'))"
+    plain = f"({t} = 'VARCHAR' AND regexp_full_match({x}, '{PLAIN_NUMBER[1:-2]}'))"
     if kind == "string":
         value = f"CASE WHEN {t} NOT IN ('OBJECT', 'ARRAY') THEN {x} END"
         bad = f"coalesce({t} IN ('OBJECT', 'ARRAY'), false)"
@@ -42,7 +42,7 @@ def _typed(column: str, field: str, kind: str) -> tuple[str, str]:
         value = f"CASE WHEN {t} = 'BOOLEAN' THEN {x} = 'true' END"
         bad = f"({present} AND {t} <> 'BOOLEAN')"
     else:
-        value = (f"CASE WHEN {t} = 'VARCHAR' AND regexp_full_match({x}, '{TIMESTAMP_TEXT[1:-1]}') "
+        value = (f"CASE WHEN {t} = 'VARCHAR' AND regexp_full_match({x}, '{TIMESTAMP_TEXT[1:-2]}') "
                  f"THEN try_cast({x} AS TIMESTAMP) END")
         if kind == "date":
             value = f"CAST({value} AS DATE)"

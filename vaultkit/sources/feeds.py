@@ -8,8 +8,9 @@ can always be traced to its file and line number.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.functions import documents as D
@@ -18,21 +19,18 @@ from vaultkit.functions.keys import where_computed
 FEED_COLUMNS = ("file_name", "line_no", "delivered_at", "line")
 
 
+SMALL_SCAN_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core of the cluster.
+    """Let every core parse a small table.
 
-    A large input already has many splits and is returned unchanged.  An input
-    with fewer splits than cores (small files, or a file written as a single
-    row group, which Parquet cannot split) is small by construction, so a
-    round-robin repartition is cheap and lets the JSON parsing use every core.
+    A table of few bytes may be one Parquet row group, which Spark cannot split;
+    its rows are dealt out to all cores.  One above ``SMALL_SCAN_BYTES`` has
+    enough splits and is returned as it is, so its text is never shuffled here.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying partitions keep the scan as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size < SMALL_SCAN_BYTES else df
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,19 +69,30 @@ def with_typed_fields(parsed: DataFrame, fields, keep) -> DataFrame:
 
     Three projections: the field values as variants (each field read once even
     if it feeds several columns), their type names and texts, then the casts.
+    A string column takes a number's text as delivered (``12.50``, ``1e3``).  For
+    that, rows with such a number are parsed again from ``line``, if it is there.
     """
     keep = list(keep)
+    line = [F.col("line").alias("_line")] if "line" in parsed.columns else []
     sources = list(dict.fromkeys(spec.source for spec in fields))
     slot = {src: i for i, src in enumerate(sources)}
-    values = parsed.select(*keep, *[D.field("doc", src).alias(f"_v{i}") for i, src in enumerate(sources)])
+    values = parsed.select(*keep, *line, *[D.field("doc", src).alias(f"_v{i}") for i, src in enumerate(sources)])
     described = values.select(
-        *keep,
+        *keep, *["_line" for _ in line],
         *[D.value_type(f"_v{i}").alias(f"_t{i}") for i in range(len(sources))],
         *[D.value_text(f"_v{i}").alias(f"_x{i}") for i in range(len(sources))])
+    texts = {i for i, src in enumerate(sources) if any(f.source == src and f.kind == "string" for f in fields)}
+    if line and texts:
+        odd = {i: D.changes_number_text(f"_t{i}") for i in texts}
+        quoted = F.when(reduce(Column.__or__, odd.values()), D.with_quoted_numbers("_line"))
+        described = described.withColumn("_quoted", quoted).withColumns({
+            f"_s{i}": F.when(odd[i], F.try_variant_get(D.field("_quoted", sources[i]), "$", "string")).otherwise(F.col(f"_x{i}"))
+            for i in texts})
     cols, bad = [], F.lit(False)
     for spec in fields:
         i = slot[spec.source]
-        value, failed = D.READERS[spec.kind](F.col(f"_t{i}"), F.col(f"_x{i}"))
+        text = f"_s{i}" if line and spec.kind == "string" else f"_x{i}"
+        value, failed = D.READERS[spec.kind](F.col(f"_t{i}"), F.col(text))
         cols.append(value.alias(spec.column))
         bad = bad | failed
     return described.select(*keep, *cols, bad.alias("bad_value"))
