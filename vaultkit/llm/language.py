@@ -104,12 +104,12 @@ def identify(pages: DataFrame, model: dict[str, np.ndarray], id_col: str = "page
 
     # Sums for each host, then for each domain, suffix and all pages.
     levels = first.groupBy("host").agg(F.count(F.lit(1)).alias("n0"), *[F.sum(c).alias(f"{c}_0") for c in own])
-    levels = levels.withColumn("k1", F.substring_index("host", ".", -2)).withColumn("k2", F.substring_index("host", ".", -1)).withColumn(
-        "k3", F.lit(0))
-    for level in (1, 2, 3):
+    levels = levels.withColumn("k1", F.substring_index("host", ".", -2)).withColumn("k2", F.substring_index("host", ".", -1))
+    for level in (1, 2):
         above = levels.groupBy(f"k{level}").agg(F.sum("n0").alias(f"n{level}"), *[F.sum(f"{c}_0").alias(f"{c}_{level}") for c in own])
         levels = levels.join(above, f"k{level}")
-    prior = [(F.col(f"{c}_3") + 1) / (F.col("n3") + len(langs)) for c in own]
+    whole = first.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in own]).first()  # one row
+    prior = [F.lit(((whole[c] or 0) + 1) / (whole["n"] + len(langs))) for c in own]
     for level in (2, 1):
         prior = [(F.col(f"{c}_{level}") + SMOOTHING * p) / (F.col(f"n{level}") + SMOOTHING) for c, p in zip(own, prior)]
     priors = levels.select("host", F.col("n0").alias("pages"), *[F.col(f"{c}_0").alias(f"{c}_sum") for c in own],
