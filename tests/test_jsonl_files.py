@@ -1,13 +1,13 @@
-"""Raw gzip JSON Lines files: read back exactly, and landing twice leaves the vault unchanged."""
+"""Raw JSON Lines files: read back exactly, landed and streamed; landing twice leaves the vault unchanged."""
 
 from __future__ import annotations
 
 import gzip
 import os
 import tempfile
+import uuid
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -15,7 +15,9 @@ from tests.helpers import same_bag, spark_rows
 from vaultkit.operators import vault
 from vaultkit.plans.model import FIELDS, ORDER_LINE
 from vaultkit.sources.feeds import parse_feed, read_feed, stage
-from vaultkit.sources.landing import documents, read_jsonl
+from vaultkit.session import scratch_dir
+from vaultkit.sources.landing import documents, land_all, read_jsonl
+from vaultkit.streaming import feeds as streams
 
 
 def _write_files(rows, folder):
@@ -33,19 +35,62 @@ def _write_files(rows, folder):
     return names
 
 
-@pytest.mark.parametrize("splittable", [False, True])
-def test_gzip_files_read_back_with_line_numbers(spark, splittable):
+def test_gzip_files_read_back_with_line_numbers(spark):
     feed = read_feed(spark, f"{data_dir()}/sf0.001", ORDER_LINE)
     rows = [tuple(r) for r in feed.select("file_name", "line_no", "line").distinct().collect()]
     folder = tempfile.mkdtemp(prefix="jsonl-", dir="/tmp")
     names = _write_files(rows, folder)
-    back = read_jsonl(spark, folder, splittable=splittable)
+    back = read_jsonl(spark, folder)
     got = [(names[r["file_name"]], r["line_no"], r["line"]) for r in back.collect()]
     ok, extra, missing = same_bag(got, rows)
     assert ok, (extra, missing)
     assert back.schema["delivered_at"].dataType.simpleString() == "timestamp_ntz"
 
 
+def test_lines_of_split_files_are_numbered_through(spark, tmp_path):
+    lines = {"long": 5000, "short": 7, "one": 1}
+    for name, n in lines.items():
+        (tmp_path / f"{name}.jsonl").write_text("".join(f'{{"n":{i + 1}}}\n' for i in range(n)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+    try:
+        rows = read_jsonl(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 1
+        got = [(r.file_name.split("/")[-1].split(".")[0], r.line_no, r.line) for r in rows.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got) == sorted((name, i, f'{{"n":{i}}}') for name, n in lines.items() for i in range(1, n + 1))
+
+
+def test_manifest_lands_selected_raw_files(spark, tmp_path):
+    # Made-up files for the test, one with a truncated line.
+    for name in ("group", "item", "other"):
+        with gzip.open(tmp_path / f"{name}.jsonl.gz", "wt") as out:
+            out.write('{"a":1}\n\n{"a":\n{"a":2}\n')
+    db = f"Raw_{uuid.uuid4().hex[:8]}"
+    manifest = spark.createDataFrame([(db, "group"), (db, "item"), ("elsewhere", "other")], "schema string, table string")
+    options = {"files": "{table}.jsonl.gz", "location_root": scratch_dir(spark, "manifest-test")}
+    landed = land_all(spark, manifest, str(tmp_path), schema=db.upper(), **options)
+    assert sorted(map(tuple, landed.collect())) == [(db, "group", "groups", 2), (db, "item", "item", 2)]
+    assert sorted(r.line_no for r in spark.table(f"{db}.groups").collect()) == [1, 4]
+    again = land_all(spark, manifest, str(tmp_path), schema=db, table="ITEM", **options)
+    assert [tuple(r) for r in again.collect()] == [(db, "item", "item", 2)]
+    assert spark.table(f"{db}.item").count() == 4 and spark.table(f"{db}.groups").count() == 2
+    assert land_all(spark, manifest, str(tmp_path), schema="none", **options).count() == 0
+
+
+def test_raw_files_are_streamed_as_they_arrive(spark):
+    base = tempfile.mkdtemp(prefix="arrivals-", dir="/tmp")
+    out = scratch_dir(spark, "raw-stream")
+    for n, name in enumerate(("a", "b"), 1):
+        with gzip.open(f"{base}/{name}.jsonl.gz", "wt") as file:
+            file.write("\n".join(['{"a":1}'] * n + ["{"]) + "\n")  # the last line is cut off for the test
+        streams.land_stream(spark, base, f"{out}/landing", f"{out}/checkpoint", f"{out}/quarantine", raw=True)
+    for table, want in (("landing", [("a", 1), ("b", 1), ("b", 2)]), ("quarantine", [("a", 2), ("b", 3)])):
+        rows = spark.read.parquet(f"{out}/{table}").collect()
+        assert sorted((r.file_name.split("/")[-1][0], r.line_no) for r in rows) == want
+
+
 def test_landing_twice_leaves_the_vault_unchanged(spark):
     feed = read_feed(spark, f"{data_dir()}/sf0.001", ORDER_LINE)
     landed = documents(parse_feed(feed))

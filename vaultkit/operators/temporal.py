@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultkit.functions.calendar import end_of_time, valid_at
-from vaultkit.operators.ordering import next_within
+from vaultkit.operators.ordering import max_before, next_within
 
 
 def end_date(df: DataFrame, by, version_key: str, *, start: str = "effective_ts",
@@ -52,6 +52,32 @@ def link_effectivity(link: DataFrame, link_sat: DataFrame, link_key: str, drivin
     return ended.select(link_key, driving_key, other_key, start, "effective_ts_end")
 
 
+def timeline(key: str, tables, *, start: str = "effective_ts", **bucket_options) -> DataFrame:
+    """Merge the versions of several tables into one series of intervals per ``key``.
+
+    ``tables`` holds pairs of a table and the column that orders its versions of
+    equal ``start``, the last of which is valid.  Each interval runs to the next
+    change in any table and has all their other columns; those of a table without
+    a version yet are NULL.  Rows without a key or a time are left out.
+    """
+    changes = []
+    for i, (table, order) in enumerate(tables):
+        kept = [c for c in table.columns if c not in (key, start, order)]
+        version = F.struct(F.col(start).alias("_start"), F.col(order).alias("_order"), *kept)
+        changes.append(table.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(key, start, version.alias(f"_t{i}")))
+    rows = changes[0]
+    for more in changes[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    states = [f"_t{i}" for i in range(len(changes))]
+    points = rows.groupBy(key, start).agg(*[F.max(s).alias(s) for s in states])
+    for s in states:
+        points = max_before(points, key, [start], s, "_before", **bucket_options).withColumn(
+            s, F.coalesce(s, "_before")).drop("_before")
+    ended = next_within(points, key, [start], [start], prefix="_next_", **bucket_options)
+    columns = [F.col(f"{s}.{c}") for s, table in zip(states, changes) for c in table.schema[s].dataType.names[2:]]
+    return ended.select(key, start, F.coalesce(f"_next_{start}", end_of_time()).alias(f"{start}_end"), *columns)
+
+
 def as_of_join(facts: DataFrame, versions: DataFrame, on, at: str, *, start: str = "effective_ts",
                end: str = "effective_ts_end", how: str = "inner") -> DataFrame:
     """Join each fact to the version of its key valid at the fact's time ``at``.

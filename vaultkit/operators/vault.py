@@ -84,7 +84,9 @@ def link(sources, key: str, parts, *, load_dts: str = "load_dts",
     rows = union_sources(*[
         s.select(*[F.col(p).cast("string").alias(p) for p in parts], F.col(load_dts).alias("load_dts"))
         for s in _as_list(sources)
-    ]).withColumn(key, composite_key(*parts))
+    ])
+    # Plain columns and a minimum are hashed, so copies shrink before any row is sorted.
+    rows = rows.groupBy(*parts).agg(F.min("load_dts").alias("load_dts")).withColumn(key, composite_key(*parts))
     first = first_seen(rows, key, ["load_dts", *parts], [*parts, "load_dts"])
     return first.select(key, *parts, "load_dts", F.lit(rec_src).alias("rec_src"))
 

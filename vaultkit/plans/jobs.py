@@ -177,7 +177,7 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Staged documents that arrived after a newer version of their key."""
-    return reports.late_arrival_report(_vault(spark, root))
+    return reports.late_arrival_report(_shared_vault(spark, root))
 
 
 def same_time_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -201,12 +201,13 @@ def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_filter(spark: SparkSession, root: str) -> DataFrame:
-    """The product hub built only from product documents that carry a product id.
+    """The product hub built only from product documents that carry a product id and a delivery time.
 
-    Shows the per-source filter: it applies to the typed staging, before any
-    hub, link or satellite sees the rows.
+    The filters apply before staging: Spark tests the delivery time in the scan,
+    and documents without an id are never typed.
     """
-    v = ShopVault.from_root(spark, root, where={PRODUCT: F.col("product_key").isNotNull()})
+    v = ShopVault.from_root(spark, root, delivered={PRODUCT: "delivered_at IS NOT NULL"},
+                            where={PRODUCT: "try_variant_get(doc, '$.ProductID', 'string') IS NOT NULL"})
     return publish(v.object("product_h"), "product_h_filtered")
 
 
@@ -233,7 +234,7 @@ def vault_from_mappings(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``object, kind, row_count, null_key_rows`` for each object built.
     """
-    v = _vault(spark, root)
+    v = _shared_vault(spark, root)
     staged = {feed: v.staged(feed) for feed in FEED_NAMES}
     built = mappings.build_vault(mappings.SHOP_TARGETS, mappings.SHOP_TABLE_MAPPINGS,
                                  mappings.SHOP_COLUMN_MAPPINGS, staged)

@@ -141,17 +141,19 @@ class ShopVault:
 
     ``sources`` maps each feed name to its raw DataFrame (``file_name, line_no,
     delivered_at, line``); use :meth:`from_root` to read them from Parquet.
-    ``where`` optionally maps a feed name to a row filter applied to its typed
-    staging.  ``load_dts`` fixes the run time stamped on pointers (default: the
+    Two optional filters apply before staging, each by feed name: ``delivered``
+    tests the delivery columns and reaches the scan, ``where`` tests the parsed
+    document ``doc``.  ``load_dts`` fixes the run time stamped on pointers (default: the
     query's local time).  With ``stage_once`` each feed's typed staging is
     written once as Parquet under the shared checkpoint folder when first used,
     so a job that builds several objects from one feed parses its JSON once.
     """
 
-    def __init__(self, spark: SparkSession, sources: dict, *, where: dict | None = None,
+    def __init__(self, spark: SparkSession, sources: dict, *, where: dict | None = None, delivered: dict | None = None,
                  load_dts=None, bucket_options: dict | None = None, stage_once: bool = False):
         self.spark = spark
-        self.sources = dict(sources)
+        self.sources = {feed: rows.where(delivered[feed]) if feed in (delivered or {}) else rows
+                        for feed, rows in sources.items()}
         self.where = dict(where or {})
         self.load_dts = load_dts
         self.bucket_options = dict(bucket_options or {})

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.functions import documents as D
 from vaultkit.functions.calendar import calendar
 from vaultkit.operators.vault import union_sources
 from vaultkit.plans.model import BUSINESS_SATELLITES, FEED_NAMES, RAW_VAULT, ShopVault
@@ -38,20 +37,6 @@ INTERVALS = {
 CALENDARS = {"date_ref": "dv", "date_d": "analytics"}
 
 
-def landed_as_parsed(landed: DataFrame) -> DataFrame:
-    """A landing table in the shape of a parsed feed (every row a parsed document)."""
-    return landed.select("file_name", "line_no", "delivered_at", F.lit(None).cast("string").alias("line"),
-                         F.lit(False).alias("blank"), F.lit(True).alias("parsed"),
-                         F.col("src").alias("doc"), D.variant_kind("src").alias("kind"))
-
-
-class _ParsedVault(ShopVault):
-    """A shop vault whose sources are already-landed documents."""
-
-    def parsed(self, feed: str) -> DataFrame:
-        return self.sources[feed]
-
-
 def refresh(spark: SparkSession, feeds: dict, warehouse: str, *, load_dts=None,
             calendar_start: str = "2000-01-01", calendar_days: int = 20000) -> DataFrame:
     """Rebuild every layer under ``warehouse`` and return ``layer, object, row_count``.
@@ -68,13 +53,13 @@ def refresh(spark: SparkSession, feeds: dict, warehouse: str, *, load_dts=None,
         written.append((layer, name, path))
         return out
 
-    landed = {}
     for feed in FEED_NAMES:
         parsed = parse_feed(feeds[feed])
         write("quarantine", f"{feed}_not_json", quarantined(feed, parsed))
-        landed[feed] = landed_as_parsed(write("landing", feed, documents(parsed)))
+        write("landing", feed, documents(parsed))
 
-    v = _ParsedVault(spark, landed, load_dts=load_dts)
+    # Staging reads the delivered lines, as a landed document no longer has a number's exact text.
+    v = ShopVault(spark, feeds, load_dts=load_dts, stage_once=True)
     write("quarantine", "staging_bad_value", union_sources(*[
         v.rejected(f).where(F.col("reason") == "bad_value") for f in FEED_NAMES]))
     for name in RAW_VAULT:

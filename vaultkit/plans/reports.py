@@ -15,9 +15,10 @@ from vaultkit.functions.calendar import calendar, valid_at
 from vaultkit.functions.documents import field_count
 from vaultkit.functions.keys import nulls_last_key, where_computed
 from vaultkit.operators.ordering import max_before
+from vaultkit.operators.temporal import timeline
 from vaultkit.operators.vault import union_sources
 from vaultkit.plans.model import (
-    FEED_NAMES, ORDER_HEADER, ORDER_LINE, PRODUCT, PRODUCT_ATTRIBUTE_COLUMNS,
+    FEED_NAMES, ORDER_HEADER, ORDER_LINE, PPSL_KEY, PRODUCT, PRODUCT_ATTRIBUTE_COLUMNS,
     RAW_VAULT, ShopVault,
 )
 
@@ -62,10 +63,13 @@ def enriched_order_lines(v: ShopVault) -> DataFrame:
         "sales_orderline_key", F.col("effective_ts").alias("t"), "line_total", "order_qty")
     links = v.object("sales_orderline_product_l").select("sales_orderline_key", "product_key")
     base = lines.join(links, "sales_orderline_key")
-    products = v.versions("product_main_sb").select(
-        "product_key", F.col("name").alias("product_name"), "list_price", "effective_ts", "effective_ts_end")
-    assignments = v.product_subcategory_effectivity().select(
-        "product_key", "product_subcategory_key", "effective_ts", "effective_ts_end")
+    versions = v.object("product_main_sb").select(
+        "product_key", "effective_ts", "product_main_s_key", F.col("name").alias("product_name"), "list_price")
+    assignments = v.object("product_product_subcategory_l_s").join(
+        v.object("product_product_subcategory_l"), PPSL_KEY).select(
+        "product_key", "effective_ts", PPSL_KEY, "product_subcategory_key")
+    # One timeline of both, so lines meet their product in one join, which Spark can split for a hot product.
+    products = timeline("product_key", [(versions, "product_main_s_key"), (assignments, PPSL_KEY)], **v.bucket_options)
     names = v.versions("product_subcategory_sb").select(
         "product_subcategory_key", F.col("name").alias("subcategory_name"), "effective_ts", "effective_ts_end")
 
@@ -75,8 +79,7 @@ def enriched_order_lines(v: ShopVault) -> DataFrame:
             F.col("_f.t"), F.col("_d.effective_ts"), F.col("_d.effective_ts_end"))
         return f.join(d, cond, "left").select("_f.*", *[F.col(f"_d.{c}") for c in cols])
 
-    out = left_as_of(base, products, "product_key", ["product_name", "list_price"])
-    out = left_as_of(out, assignments, "product_key", ["product_subcategory_key"])
+    out = left_as_of(base, products, "product_key", ["product_name", "list_price", "product_subcategory_key"])
     out = left_as_of(out, names, "product_subcategory_key", ["subcategory_name"])
     return out.select("sales_orderline_key", F.col("t").alias("effective_ts"), "line_total", "order_qty",
                       "product_key", "product_name", "list_price", "product_subcategory_key", "subcategory_name")
@@ -238,7 +241,9 @@ def current_order_lines(v: ShopVault) -> DataFrame:
     staged = v.staged(ORDER_LINE)
     version_cols = ["sales_orderline_key", "effective_ts", "line_total", "order_qty", "unit_price",
                     "unit_price_discount"]
-    per_version = staged.groupBy(*version_cols).agg(F.max(F.struct(
+    # Copies shrink in a hash aggregate before structs are compared, which sorts.
+    loads = staged.groupBy(*version_cols, "sales_key", "product_key").agg(F.max("load_dts").alias("load_dts"))
+    per_version = loads.groupBy(*version_cols).agg(F.max(F.struct(
         F.col("load_dts"), F.col("sales_key"), F.col("product_key"))).alias("_latest"))
     best = per_version.groupBy("sales_orderline_key").agg(F.max(F.struct(
         F.col("effective_ts"), F.col("_latest.load_dts").alias("load_dts"), F.col("line_total"),

@@ -33,9 +33,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size < SMALL_SCAN_BYTES else df
 
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read feed ``name`` from ``root/name.parquet`` (only the four feed columns)."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*FEED_COLUMNS))
+def read_feed(spark: SparkSession, root: str, name: str, files: str = "{table}.parquet") -> DataFrame:
+    """Read feed ``name`` from the Parquet path ``files`` below ``root`` (only the four feed columns)."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{files.format(table=name)}").select(*FEED_COLUMNS))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -98,26 +98,25 @@ def with_typed_fields(parsed: DataFrame, fields, keep) -> DataFrame:
     return described.select(*keep, *cols, bad.alias("bad_value"))
 
 
-def stage_with_flags(parsed: DataFrame, fields) -> DataFrame:
+def stage_with_flags(parsed: DataFrame, fields, where=None) -> DataFrame:
     """Typed staging of every parsed row, plus ``bad_value`` for failed casts.
 
     Columns: ``file_name, line_no, load_dts`` (the delivery time), the typed
-    fields in order, and ``bad_value``.  Blank and unparseable rows are dropped.
+    fields in order, and ``bad_value``.  Blank and unparseable rows are dropped,
+    and so are those that fail ``where`` (see :func:`stage`).
     """
-    rows = where_computed(parsed, F.col("parsed")).withColumnRenamed("delivered_at", "load_dts")
+    wanted = F.lit(True) if where is None else F.expr(where) if isinstance(where, str) else where
+    rows = where_computed(parsed, F.col("parsed") & wanted).withColumnRenamed("delivered_at", "load_dts")
     return with_typed_fields(rows, fields, ["file_name", "line_no", "load_dts"])
 
 
 def stage(parsed: DataFrame, fields, where=None) -> DataFrame:
     """Typed staging of every valid document (parsed and all casts succeeded).
 
-    ``where`` is an optional row filter (a SQL string or Column) applied to the
-    typed rows before they feed any vault object.
+    ``where`` is an optional row filter (a SQL string or Column) over the parsed
+    rows, so it can test any field of ``doc``.  Only rows that pass are typed.
     """
-    out = where_computed(stage_with_flags(parsed, fields), ~F.col("bad_value")).drop("bad_value")
-    if where is not None:
-        out = out.where(where)
-    return out
+    return where_computed(stage_with_flags(parsed, fields, where), ~F.col("bad_value")).drop("bad_value")
 
 
 def rejections(feed_name: str, parsed: DataFrame, fields, *, with_line: bool = False) -> DataFrame:

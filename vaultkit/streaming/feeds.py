@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep landing and vault tables current.
 
-Each job reads newly arrived feed files (Parquet files of feed rows:
-``file_name, line_no, delivered_at, line``) from a directory, processes each
+Each job reads newly arrived feed files from a directory: Parquet files of feed
+rows (``file_name, line_no, delivered_at, line``) or, with ``raw``, JSON Lines
+files as delivered (``*.jsonl.gz``).  It processes each
 micro-batch with ``foreachBatch`` and records progress in a checkpoint, so a
 stopped job resumes with the files it has not seen.
 
@@ -13,7 +14,7 @@ batch is replayed after a failure between writing and committing:
 * the hub inserts only keys not yet present (NULL-safe);
 * the satellite merges versions (insert, or move ``load_dts`` forward).
 
-Rejected lines go to a quarantine table with the same idempotent rule.
+Rejected lines go to a quarantine table, each ``(file_name, line_no)`` once.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultkit.operators import merge, vault
-from vaultkit.sources.feeds import parse_feed, rejections, stage
-from vaultkit.sources.landing import documents, quarantined
+from vaultkit.sources.feeds import parse_feed, stage
+from vaultkit.sources.landing import SPLIT_COLUMN, documents, number_lines, quarantined, raw_lines
 
 FEED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -35,12 +36,13 @@ FEED_SCHEMA = T.StructType([
 DATE_COLUMN = "delivered_date"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+def feed_stream(spark: SparkSession, source_dir: str, *, raw: bool = False,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed files arriving in ``source_dir``; lines of ``raw`` files are numbered in each batch."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return raw_lines(reader.text(source_dir)) if raw else reader.schema(FEED_SCHEMA).parquet(source_dir)
 
 
 def _append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys) -> None:
@@ -58,7 +60,10 @@ def _append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys) -> N
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(number_lines(batch) if SPLIT_COLUMN in batch.columns else batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -67,7 +72,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
 
 
 def land_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, quarantine: str, *,
-                source_name: str = "order_line_feed", fields=None, available_now: bool = True,
+                source_name: str = "order_line_feed", fields=None, raw: bool = False, available_now: bool = True,
                 max_files_per_trigger: int | None = None):
     """Land each newly arrived file once into the landing table at ``target``.
 
@@ -83,18 +88,18 @@ def land_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: s
         _append_new_rows(spark, quarantined(source_name, parsed, fields), quarantine, ["file_name", "line_no"])
         batch.unpersist()
 
-    return _run(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), handle,
+    return _run(feed_stream(spark, source_dir, raw=raw, max_files_per_trigger=max_files_per_trigger), handle,
                 checkpoint, available_now)
 
 
 def _quarantine_rejected(spark: SparkSession, source_name: str, parsed: DataFrame, fields, quarantine: str):
-    rejected = rejections(source_name, parsed, fields).withColumnRenamed("feed", "source")
+    rejected = quarantined(source_name, parsed, fields).dropDuplicates(["file_name", "line_no"])
     _append_new_rows(spark, rejected, quarantine, ["file_name", "line_no"])
 
 
 def hub_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, quarantine: str, *,
                fields, key: str, id_col: str, source_name: str, rec_src: str = "sales",
-               available_now: bool = True, max_files_per_trigger: int | None = None):
+               raw: bool = False, available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep a hub table current: each key is inserted once, with its first load time.
 
     The stream must deliver files in delivery order (as files arrive), so the
@@ -108,13 +113,13 @@ def hub_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: st
         _quarantine_rejected(spark, source_name, parsed, fields, quarantine)
         batch.unpersist()
 
-    return _run(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), handle,
+    return _run(feed_stream(spark, source_dir, raw=raw, max_files_per_trigger=max_files_per_trigger), handle,
                 checkpoint, available_now)
 
 
 def satellite_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, quarantine: str, *,
                      fields, key: str, attributes, source_name: str, rec_src: str = "sales",
-                     granularity: str = "month", available_now: bool = True,
+                     granularity: str = "month", raw: bool = False, available_now: bool = True,
                      max_files_per_trigger: int | None = None):
     """Keep a satellite table current: new versions inserted, known ones re-stamped.
 
@@ -131,7 +136,7 @@ def satellite_stream(spark: SparkSession, source_dir: str, target: str, checkpoi
         _quarantine_rejected(spark, source_name, parsed, fields, quarantine)
         batch.unpersist()
 
-    return _run(feed_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger), handle,
+    return _run(feed_stream(spark, source_dir, raw=raw, max_files_per_trigger=max_files_per_trigger), handle,
                 checkpoint, available_now)
 
 
