@@ -65,6 +65,14 @@ def test_shards_are_balanced_although_one_text_fills_a_third(spark):
     assert (others.groupby("text").shard.nunique() == 1).all()
 
 
+def test_copies_share_a_shard_if_it_can_hold_them(spark):
+    texts = sentences(8, 100) * 3 + ["a text with many copies " * 10] * 50 + sentences(9, 100)
+    rows = sharding.assign_shards(documents(spark, texts), shards=4).toPandas()
+    assert len(rows) == len(texts)
+    assert (rows.assign(text=rows.doc_id.map(texts.__getitem__)).groupby("text").shard.nunique() == 1).all()
+    assert rows.groupby("shard")["size"].sum().max() <= 1.1 * rows.groupby("shard")["size"].sum().min()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(empty).count() == sharding.assign_shards(empty).count() == 0

@@ -1,10 +1,11 @@
 """Balanced shards by vector bin packing.
 
 Bytes, tokens and rows are balanced together.  Equal texts form a group and go
-to one shard, and groups are packed in bundles, so that the plan stays small.  A
-bundle too large for that, such as one with a text that fills a third of the
-table, is split by document.  The largest bundles are placed first, each where
-the dot product of its sizes with the remaining capacity is highest.
+to one shard.  Small groups are packed in bundles, so that the plan stays small;
+a group above a 64th of a shard is placed by itself.  Only a group that no shard
+can hold, such as a text that fills a third of the table, is split by document.
+The largest parts are placed first, each where the dot product of its sizes with
+the remaining capacity is highest.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from vaultkit.llm.common import number_within, stored
 
 SHARDS = 8
 BUNDLES = 4096
+LARGE = 1 / 64  # share of a shard above which a group is placed by itself
 SPLITS = 64
 SIZES = ("size", "tokens", "rows")
 
@@ -40,20 +42,29 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``size`` is the text's UTF-8 bytes plus 1 for its end, ``tokens`` the
     number of its parts between white space; a null text counts as empty.  ``slot`` numbers the rows of
-    a shard from 0 without gaps, in a fixed, shuffled order.
+    a shard from 0 without gaps, in a fixed, shuffled order.  Rows with equal texts
+    share a shard, unless they are more than one shard's part of all bytes, tokens or rows.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         "doc_id", (F.octet_length("text") + 1).cast("bigint").alias("size"),
         F.size(F.split("text", r"[\x20\x09-\x0D]+")).cast("bigint").alias("tokens"), F.crc32("text").alias("text_crc32"),
-        F.pmod(F.xxhash64("text"), F.lit(BUNDLES)).alias("bundle"), F.pmod(F.xxhash64("doc_id"), F.lit(SPLITS)).alias("split"))
-    rows = stored(rows, "sizes")
+        F.xxhash64("text").alias("group"), F.pmod(F.xxhash64("doc_id"), F.lit(SPLITS)).alias("split"))
+    rows = stored(rows.withColumn("bundle", F.pmod("group", F.lit(BUNDLES))), "sizes")
     sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")]
     whole = rows.groupBy("bundle").agg(*sums).toPandas()  # at most BUNDLES rows
-    fair = whole[list(SIZES)].sum() / BUNDLES
-    large = whole.bundle[(whole[list(SIZES)] > 8 * fair).any(axis=1)].tolist()
-    rows = rows.withColumn("split", F.when(F.col("bundle").isin(large), F.col("split")).otherwise(0))
-    parts = rows.groupBy("bundle", "split").agg(*sums).orderBy("bundle", "split").toPandas()  # at most BUNDLES / 8 * 3 are split
+    room = whole[list(SIZES)].sum() / shards
+    # Only a large bundle can hold a large group.  Of those there are at most 64 a shard for each resource.
+    full = whole.bundle[(whole[list(SIZES)] > LARGE * room).any(axis=1)].tolist()
+    above = [F.col(name) > float(LARGE * room[name]) for name in SIZES]
+    large = rows.where(F.col("bundle").isin(full)).groupBy("group").agg(*sums).where(above[0] | above[1] | above[2]).toPandas()
+    large["divided"] = (large[list(SIZES)] > room).any(axis=1)
+    alone = spark.createDataFrame(large[["group", "divided"]], "group bigint, divided boolean")
+    # The split is -1 for bundles and 0 for groups placed as a whole.
+    rows = rows.join(F.broadcast(alone), "group", "left").withColumns({
+        "bundle": F.when(F.col("divided").isNull(), F.col("bundle")).otherwise(F.col("group")),
+        "split": F.when(F.col("divided").isNull(), -1).when(F.col("divided"), F.col("split")).otherwise(0)})
+    parts = rows.groupBy("bundle", "split").agg(*sums).orderBy("bundle", "split").toPandas()
     parts["shard"] = place(parts[list(SIZES)].to_numpy(float), shards)
     plan = spark.createDataFrame(parts[["bundle", "split", "shard"]], "bundle bigint, split bigint, shard int")
     placed = rows.join(F.broadcast(plan), ["bundle", "split"]).select("doc_id", "size", "tokens", "text_crc32", "shard")
