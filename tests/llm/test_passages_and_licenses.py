@@ -85,3 +85,63 @@ FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. More text."""
     texts = [mit + end, end + mit, "Some words.\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.", "The MIT License is short.", None, ""]
     found = {r.doc_id: r.licenses for r in licenses.scan_licenses(documents(spark, texts)).collect()}
     assert found == {0: ["MIT"], 1: [], 2: ["MIT", "CC-BY-NC-4.0"], 3: [], 4: [], 5: []}
+
+
+WARRANTY = """
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+TERMS = """you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+CREATIVE_COMMONS = """This work is licensed under {} Creative Commons Attribution{} 4.0 International License.
+To view a copy of this license, visit http://creativecommons.org/licenses/."""
+NOTICES = [
+    ("GPL-3.0-or-later", f"""This program is free software: {TERMS}, either version 3 of the License, or
+(at your option) any later version.
+{WARRANTY}"""),
+    ("GPL-3.0-or-later", f"""Shop is free software; {TERMS}; either version 3 of the License, or
+(at your option) any later version.
+{WARRANTY.replace("This program", "Shop")}"""),
+    ("GPL-2.0-or-later", f"""This program is free software; {TERMS}; either version 2 of the License, or
+(at your option) any later version.
+{WARRANTY}"""),
+    ("GPL-3.0-only", f"This program is free software: {TERMS}, version 3.\n{WARRANTY}"),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", f"""{BSD}
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""),
+    *[(name, CREATIVE_COMMONS.format(article, kind)) for article in ("a", "the") for name, kind in (
+        ("CC-BY-4.0", ""), ("CC-BY-SA-4.0", "-ShareAlike"), ("CC-BY-NC-4.0", "-NonCommercial"))],
+]
+
+
+def test_standard_notices_are_recognised(spark):
+    found = licenses.scan_licenses(documents(spark, [f"Copyright 2024 A. Author\n\n{text}" for _, text in NOTICES])).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: [name] for i, (name, _) in enumerate(NOTICES)}
+    assert {name for name, _ in NOTICES} | {"MIT"} == {name for name, _ in licenses.RULES}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences by identifier, as they read after normalisation.
+# Known sentences by identifier, as :func:`sentences` returns them: a notice is also cut at colons and semicolons.
 SENTENCES = {
     "apache2-short": "licensed under the apache license version 2 0",
     "apache2-may": "licensed under the apache license version 2 0 the license",
@@ -25,6 +25,13 @@ SENTENCES = {
     "gpl-redistribute-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-redistribute-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-terms-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-terms-2": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms-only-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3",
+    "gpl-later-3": "either version 3 of the license or at your option any later version",
+    "gpl-later-2": "either version 2 of the license or at your option any later version",
+    "gpl-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd-redistribution": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -32,7 +39,17 @@ SENTENCES = {
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
+    "cc-by-nc-4-the": "this work is licensed under the creative commons attribution noncommercial 4 0 international license",
+    "cc-by-nc-4-a": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-4-the": "this work is licensed under the creative commons attribution 4 0 international license",
+    "cc-by-4-a": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-sa-4-the": "this work is licensed under the creative commons attribution sharealike 4 0 international license",
+    "cc-by-sa-4-a": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
 }
+# The GPL's notice names the program in its first words, so its terms and warranty tell it.  Its punctuation varies.
+GPL_LATER = [(f"GPL-{n}.0-or-later", [*terms, warranty]) for n in (3, 2)
+             for terms in ([f"gpl-redistribute-{n}"], [f"gpl-terms-{n}"], ["gpl-terms", f"gpl-later-{n}"])
+             for warranty in ("gpl-hope", "gpl-implied")]
 # Licence and the sentences that it needs, in this order; others may stand between them.
 RULES = [
     ("Apache-2.0", ["apache2-may", "apache2-comply", "apache2-basis"]),
@@ -40,14 +57,16 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice", "mit-as-is"]),
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-licensed"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute-3", "gpl-hope"]),
-    ("GPL-2.0-or-later", ["gpl-redistribute-2", "gpl-hope"]),
+    *GPL_LATER,
+    ("GPL-3.0-only", ["gpl-terms-only-3", "gpl-implied"]),
     ("GPL-3.0-only", ["gpl3-short"]),
     ("BSD-3-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-redistribution", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
+    *[(name, [f"{name.lower().removesuffix('.0')}-{article}"]) for name in ("CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC-BY-4.0")
+      for article in ("the", "a")],
 ]
 # A sentence ends at punctuation before white space, at an empty line, or where the next line starts like a new sentence.
 SENTENCE_END = r"[.:;!?]\s+|\n\s*\n|\n(?=\s*[A-Z][a-z])"
