@@ -34,7 +34,7 @@ def test_plan_places_every_rank_without_gaps(counts, capacity):
 
 
 def test_packed_tokens_give_back_every_text(spark):
-    texts = ODD + sentences(6, 30) + ["<|endoftext|> it's ½ ² ok\u2003  x"]
+    texts = ODD + sentences(6, 30) + ["<|endoftext|> it's ½ ² ok\u2003  x", "a <|endoftext|> b", "東京 <|endoftext|><|endoftext|>\n"]
     found = defaultdict(list)
     places = defaultdict(int)
     for r in packing.pack_documents(documents(spark, texts), capacity=256).collect():
@@ -42,7 +42,6 @@ def test_packed_tokens_give_back_every_text(spark):
         found[r.doc_id].append((r.piece, r.start, np.frombuffer(r.ids, "<u4").tolist()))
         places[r.sequence_id] = max(places[r.sequence_id], r.offset + r.length)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         pieces = sorted(found[i])
         joined = [token for _, _, ids in pieces for token in ids]

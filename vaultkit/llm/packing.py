@@ -8,6 +8,7 @@ their rank among the pieces of equal length.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -30,8 +31,23 @@ BEYOND_LATIN = re.compile("[^\t\n\r\x20-\x7eÀ-ſ]")
 PIECES = "doc_id {}, piece int, start bigint, length bigint, ids binary"
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Ids of the tokens that the tokenizer file beside a vocabulary adds to it; none without such a file."""
+    beside = f"{os.path.splitext(path)[0]}.json"
+    if not os.path.exists(beside):
+        return {}
+    with open(beside, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{beside} has added tokens that depend on the text around them")
+    return {token["content"]: token["id"] for token in added}
+
+
 class Vocabulary(dict):
-    """Token ids of words as little-endian 32-bit bytes, filled as words occur."""
+    """Token ids of words as little-endian 32-bit bytes, filled as words occur.
+
+    Added tokens are found first; the texts between them are split into words.
+    """
 
     def __init__(self, path: str):
         import base64
@@ -41,6 +57,8 @@ class Vocabulary(dict):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.added = {token: np.array([number], "<u4").tobytes() for token, number in added_tokens(path).items()}
+        self.find_added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)").finditer
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -49,6 +67,13 @@ class Vocabulary(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        out, at = [], 0
+        for found in self.find_added(text):
+            out += [self.encode_plain(text[at:found.start()]), self.added[found[0]]]
+            at = found.end()
+        return b"".join([*out, self.encode_plain(text[at:])])
+
+    def encode_plain(self, text: str) -> bytes:
         if BEYOND_LATIN.search(text):
             return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         return b"".join(map(self.__getitem__, LATIN_SPLIT.findall(text)))
