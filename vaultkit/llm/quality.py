@@ -20,7 +20,6 @@ from vaultkit.llm.common import bounded_sample
 
 THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 2_000
-TRAINING_LINES = 25  # a labelled document with more lines is not learned from
 ROUNDS, STEPS = 2, 100
 BATCH_LINES = 50_000
 
@@ -122,25 +121,31 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> LineMode
     weights, step = np.zeros(3 * LINE_FEATURES), np.zeros((2, 2))
     if len(set(good.tolist())) < 2:
         return LineModel(weights, step, 0.0, -30.0 if len(good) and not good[0] else 30.0)
-    features = np.concatenate([lines for lines, _ in docs])
-    present = padded([weight for _, weight in docs])[1]
-    labels = np.where(present, good[:, None], 0).astype(float)
-    total, scores = present.sum(), np.zeros(present.shape)
+    sizes = np.array([len(weight) for _, weight in docs])
+    doubling = np.frexp(sizes)[1]  # documents of similar length are padded together, to less than twice their lines
+    alike = [np.flatnonzero(doubling == power) for power in np.unique(doubling)]
+    batches = [(np.concatenate([docs[i][0] for i in some]), padded([docs[i][1] for i in some])[1], good[some, None]) for some in alike]
+    labels = [np.where(present, kind, 0).astype(float) for _, present, kind in batches]
     for _ in range(ROUNDS):
         first, second = np.zeros(len(weights) + 4), np.zeros(len(weights) + 4)
-        linked = present[:, 1:]
-        found = np.array([[(linked * (labels[:, :-1] == a) * (labels[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+        found = sum(np.array([[(present[:, 1:] * (label[:, :-1] == a) * (label[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+                    for (_, present, _), label in zip(batches, labels))
         for n in range(1, STEPS + 1):  # Adam on the log-likelihood
-            scores[present] = features @ weights
-            likely, pairs = chain(scores, present, step)
-            slope = np.concatenate([(labels - likely)[present] @ features / total - 1e-4 * weights,
-                                    ((found - pairs) / total - 1e-4 * step).ravel()])
+            missed, pairs = np.zeros(len(weights)), np.zeros((2, 2))
+            for (features, present, _), label in zip(batches, labels):
+                scores = np.zeros(present.shape)
+                scores[present] = features @ weights
+                likely, linked = chain(scores, present, step)
+                missed, pairs = missed + (label - likely)[present] @ features, pairs + linked
+            slope = np.concatenate([missed / sizes.sum() - 1e-4 * weights, ((found - pairs) / sizes.sum() - 1e-4 * step).ravel()])
             first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
             change = 0.1 * (first / (1 - 0.9 ** n)) / (np.sqrt(second / (1 - 0.99 ** n)) + 1e-8)
             weights, step = weights + change[:-4], step + change[-4:].reshape(2, 2)
-        alone = np.where(present, scores, np.inf)
-        worst = alone == alone.min(1, keepdims=True)
-        labels = np.where(present & ((good[:, None] == 1) | ((alone > 0) & ~worst)), 1.0, 0.0)
+        for k, (features, present, kind) in enumerate(batches):
+            alone = np.full(present.shape, np.inf)
+            alone[present] = features @ weights
+            worst = alone == alone.min(1, keepdims=True)
+            labels[k] = np.where(present & ((kind == 1) | ((alone > 0) & ~worst)), 1.0, 0.0)
     model = LineModel(weights, step)
     share, slope, shift = model.shares(docs), 1.0, 0.0
     for _ in range(30):  # Newton steps of a logistic regression on the share of good lines
@@ -153,12 +158,12 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> LineMode
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *,
-          max_documents: int = TRAINING_DOCUMENTS, max_lines: int = TRAINING_LINES) -> LineModel:
-    """Fit the model on at most ``max_documents`` labelled documents of at most ``max_lines`` lines each."""
+          max_documents: int = TRAINING_DOCUMENTS) -> LineModel:
+    """Fit the model on at most ``max_documents`` labelled documents of any length."""
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)")
     sample = bounded_sample(known, "doc_id", max_documents).dropDuplicates(["doc_id"])
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
-        F.broadcast(sample), "doc_id").where(F.regexp_count("text", F.lit("\n")) < max_lines)
+        F.broadcast(sample), "doc_id")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
