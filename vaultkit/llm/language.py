@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultkit.llm.common import bounded_sample, stored
+from vaultkit.llm.common import stored
 from vaultkit.llm.url_filter import parts
 
 SLOTS = 1 << 14
-TRAINING_DOCUMENTS = 2_000
+TRAINING_DOCUMENTS = 500  # for each language
 TEXT_WEIGHT = 40  # a text counts as much as this many independent trigrams at most
 DECLARED = 0.8  # how often the declared language is right
 SMOOTHING = 5.0  # pages that the level above counts as
@@ -39,10 +39,16 @@ NO_DIGITS = str.maketrans("0123456789", " " * 10)
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
           max_documents: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Log-probabilities of trigrams by language, from at most ``max_documents`` labelled documents."""
+    """Log-probabilities of trigrams by language, from at most ``max_documents`` different documents of each language.
+
+    Hashes deal a language's documents into ``max_documents`` slots, and the smallest hash of each slot is taken, so
+    every language is learned, however rare it is.
+    """
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null")
-    sample = bounded_sample(known, "doc_id", max_documents).repartition(8)
+        "text is not null and lang is not null").withColumn("hash", F.xxhash64("doc_id", "text"))
+    taken = known.groupBy("lang", F.pmod("hash", F.lit(max_documents)).alias("slot")).agg(F.min("hash").alias("hash"))
+    sample = known.join(F.broadcast(taken.drop("slot")), ["lang", "hash"], "left_semi").dropDuplicates(["lang", "hash"]).select(
+        "lang", "text").repartition(8)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
