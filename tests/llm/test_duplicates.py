@@ -70,6 +70,13 @@ def test_components_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(roots))
 
 
+def test_near_copies_without_or_with_shared_ids(spark):
+    one, two, clean = sentences(11, 3, 50)
+    texts = [one, one.upper(), two, two.upper(), clean]
+    kept = simhash.drop_near_duplicates(documents(spark, texts, ids=[None, None, 1, 2, 2])).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, one), (1, two), (2, clean)]
+
+
 def test_long_chains_become_one_component(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a bigint, b bigint")
     found = {r.node: r.root for r in simhash.components(pairs).collect()}

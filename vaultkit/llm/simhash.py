@@ -51,14 +51,17 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as a signed 64-bit number) of every row; null texts have no words."""
+    """``doc_id``, ``fingerprint`` (as a signed 64-bit number) and ``raw``, a hash of the text as it is, of every row.
+
+    Null texts have no words.
+    """
 
     @F.pandas_udf("bigint")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(text, size) for text in texts], np.uint64).view(np.int64))
 
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    return docs.select(F.col(id_col).alias("doc_id"), hashed(text).alias("fingerprint"))
+    return docs.select(F.col(id_col).alias("doc_id"), hashed(text).alias("fingerprint"), F.xxhash64(text_col).alias("raw"))
 
 
 def pivot_table(bits: str) -> list[Column]:
@@ -132,6 +135,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own included.  Rows without words all have fingerprint 0 and so are linked.
     Null ids are never the smallest; a component without ids has none.
     """
+    return _grouped(docs, id_col, text_col, size=size, max_bits=max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, *, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     rows = stored(fingerprints(docs, id_col, text_col, size), "fingerprints")
     nodes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "nodes")
     pairs = stored(links(nodes, max_bits), "links")
@@ -139,12 +146,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     rooted = stored(rooted, "roots")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "components")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = stored(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "components")
+    return rows.join(named, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """One row of every component, that with the smallest id, with all its columns."""
-    gone = near_duplicates(docs, id_col, text_col, **options).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """One row of every component, that with the smallest id, with all its columns.
+
+    Among rows with that id, or in a component without ids, the text with the
+    smallest hash stays.  Rows equal in id and text stay or go together.
+    """
+    rows = stored(_grouped(docs, id_col, text_col, **options), "grouped")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    several = rows.where(first).groupBy("root").agg(F.min("raw").alias("least"), F.max("raw").alias("most")).where("least < most")
+    others = rows.where(first).join(several, "root").where("raw > least")
+    gone = rows.where(~first).select("doc_id", "raw").union(others.select("doc_id", "raw")).toDF("_gone", "_raw")
+    same = docs[id_col].eqNullSafe(gone["_gone"]) & (F.xxhash64(docs[text_col]) == gone["_raw"])
+    return docs.join(gone, same, "left_anti")
