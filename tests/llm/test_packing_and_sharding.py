@@ -14,6 +14,18 @@ from tests.llm.rows import ODD, SCHEMA, documents, sentences
 from vaultkit.llm import packing, sharding
 
 
+def best_fit(counts, capacity):
+    """How many sequences best-fit decreasing fills when it places one piece after the other."""
+    room = []
+    for length in sorted((length for length, n in counts.items() for _ in range(n)), reverse=True):
+        fitting = [(r, i) for i, r in enumerate(room) if r >= length]
+        if fitting:
+            room[min(fitting)[1]] -= length
+        else:
+            room.append(capacity - length)
+    return len(room)
+
+
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 50), min_size=1), st.just(32))
 def test_plan_places_every_rank_without_gaps(counts, capacity):
     filled, ranks = defaultdict(list), defaultdict(list)
@@ -29,8 +41,7 @@ def test_plan_places_every_rank_without_gaps(counts, capacity):
             assert offset == at
             at += length
         assert at <= capacity
-    least = -(-sum(length * n for length, n in counts.items()) // capacity)
-    assert len(filled) <= 11 / 9 * max(least, sum(n for length, n in counts.items() if 2 * length > capacity)) + 4
+    assert len(filled) <= best_fit(counts, capacity)
 
 
 def test_packed_tokens_give_back_every_text(spark):
