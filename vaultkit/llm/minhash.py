@@ -7,8 +7,9 @@ Rank by rank, elements fill slots until none is empty: later ranks are larger, s
 the work stops early.
 
 Bands of slots bring similar sets together.  Documents with equal sets are one
-node.  In a group of many near copies each node is first compared with one other
-only; further pairs are compared where a band still holds several components.
+node.  In a group of many near copies each node is first compared with one other,
+then with a few members of the component that it shares bands with.  This leaves
+few nodes outside, and only these are compared with all nodes of their bands.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from vaultkit.llm.simhash import components
 
 SHINGLE_WORDS = 2
 SIMILARITY = 80  # per cent
-BANDS, BAND_SLOTS = 50, 5  # a pair of similarity 0.8 shares no band once in 10 ** 8
+BANDS, BAND_SLOTS = 50, 5
+LEAST_BANDS = 3  # that a pair must share; one of similarity 0.8 shares fewer once in a million times
+TURNS, TRIES = 2, 8  # comparisons of each node with a component that it may belong to, before all pairs left are compared
 SLOTS = BANDS * BAND_SLOTS
 SEED = 42
 BLOCK = 100_000  # elements whose ranks are drawn together
@@ -107,32 +110,49 @@ def describe(texts: list[bytes], size: int) -> pd.DataFrame:
 
 
 def shared_bands(nodes: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``n_shingles`` for every band that several nodes have in common."""
+    """``key``, ``node``, ``n_shingles`` and the smallest node (``lead``) for every band that several nodes have in common."""
     keyed = nodes.select(F.explode("bands").alias("key"), "node", "n_shingles")
     common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("nodes"), F.min("node").alias("lead")).where("nodes > 1")
     return keyed.join(common.drop("nodes"), "key")
 
 
-def across(shared: DataFrame, roots: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes in different components that share bands, and how many (``votes``).
-
-    In a band, only nodes outside its largest component are compared with the others.
-    """
+def undecided(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``key``, ``node``, ``n_shingles``, ``root`` and the largest component (``main``) of bands with several components."""
     named = shared.join(roots, "node", "left").select("key", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
     largest = named.groupBy("key", "root").agg(F.count(F.lit(1)).alias("nodes")).groupBy("key").agg(
-        F.count(F.lit(1)).alias("roots"), F.max(F.struct("nodes", "root")).alias("largest")).where("roots > 1").select(
-        "key", F.col("largest.root").alias("main"))
-    several = named.join(largest, "key")
-    a, b = several.where("root != main").alias("a"), several.alias("b")
-    alike = 100 * F.least("a.n_shingles", "b.n_shingles") >= similarity * F.greatest("a.n_shingles", "b.n_shingles")
-    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & alike & once).groupBy(
-        F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).agg(F.count(F.lit(1)).alias("votes"))
+        F.count(F.lit(1)).alias("roots"), F.max(F.struct("nodes", "root")).alias("largest")).where("roots > 1")
+    return named.join(largest.select("key", F.col("largest.root").alias("main")), "key")
 
 
-def likeliest(pairs: DataFrame) -> DataFrame:
+def voted(pairs: DataFrame, *by: str) -> DataFrame:
+    """Pairs that share at least ``LEAST_BANDS`` bands, and how many (``votes``)."""
+    return pairs.groupBy("a", "b", *by).agg(F.count(F.lit(1)).alias("votes")).where(F.col("votes") >= LEAST_BANDS)
+
+
+def likeliest(pairs: DataFrame, *by: str) -> DataFrame:
     """For each node ``a`` the pair with the most votes."""
-    return pairs.groupBy("a").agg(F.max(F.struct("votes", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+    best = pairs.groupBy("a", *by).agg(F.max(F.struct("votes", "b")).alias("best"))
+    return best.select("a", F.col("best.b").alias("b")).distinct()
+
+
+def some_across(bands: DataFrame, turn: int) -> DataFrame:
+    """Each node outside the largest component of its bands, with up to ``TRIES`` nodes inside.
+
+    Every try orders the nodes in another random way, in which the first one of a band stands for its component.
+    """
+    first = [F.min(F.struct(F.xxhash64("node", F.lit(turn * TRIES + i)).alias("place"), "node"))["node"] for i in range(TRIES)]
+    inside = bands.where("root = main").groupBy("key").agg(F.array(*first).alias("inside"))
+    tried = bands.where("root != main").join(inside, "key").select(F.col("node").alias("a"), F.posexplode("inside").alias("try", "b"))
+    return likeliest(voted(tried, "try"), "try")
+
+
+def all_across(bands: DataFrame, similarity: int) -> DataFrame:
+    """Every pair of nodes in different components whose sizes allow ``similarity``."""
+    a, b = bands.where("root != main").alias("a"), bands.alias("b")
+    alike = 100 * F.least("a.n_shingles", "b.n_shingles") >= similarity * F.greatest("a.n_shingles", "b.n_shingles")
+    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & alike & once)
+    return voted(pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -176,15 +196,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one_each = docs.select(F.md5(text).alias("raw"), text.alias("text")).join(wanted, "raw").dropDuplicates(["node"])
     sets = stored(one_each.select("node", shingles("text").alias("shingles")), "sets")
 
-    votes = shared.where("node != lead").groupBy(F.col("node").alias("a"), F.col("lead").alias("b")).agg(
-        F.count(F.lit(1)).alias("votes"))
-    links = stored(confirmed(likeliest(votes), sets, similarity), "links")
+    stars = voted(shared.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")))
+    links = stored(confirmed(likeliest(stars), sets, similarity), "links")
     roots = components(links)
-    for choose in (likeliest, lambda pairs: pairs):
-        pairs = stored(across(shared, roots, similarity), "pairs")
-        if pairs.isEmpty():
+    for turn in range(TURNS + 1):
+        bands = stored(undecided(shared, roots), "undecided")
+        if bands.isEmpty():
             break
-        links = stored(links.union(confirmed(choose(pairs), sets, similarity)), "links")
+        pairs = some_across(bands, turn) if turn < TURNS else all_across(bands, similarity)
+        links = stored(links.union(confirmed(pairs, sets, similarity)), "links")
         roots = components(links)
 
     rooted = nodes.select("digest", "node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
