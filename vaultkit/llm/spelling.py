@@ -4,13 +4,15 @@ Letters are hashed to a few symbols, which makes all words that are one edit apa
 equal or one edit apart in their reduced form too.  The neighbourhood of a reduced
 word, all that one edit can make of it, is small, as there are few symbols.  It is
 joined with the reduced vocabulary, and the pairs found are verified on the words
-themselves.
+themselves.  Each edit is tried from one of its two sides.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_LENGTH, MIN_COUNT = 7, 2
 RATIO = 10  # how many times as frequent a form must be
 SYMBOLS = 8
+BASE = 0x9E3779B97F4A7C15  # of the numbers that stand for reduced words; any large odd number will do
 MAX_REDUCED = 40  # the neighbourhoods of longer words are too large; their halves are compared
 
 
@@ -30,27 +33,39 @@ def count_words(docs: DataFrame, text_col: str = "text", *, min_length: int = MI
     A word is a maximal run of Latin letters; only ``A-Z`` are put in lower case.  A null text has no words.
     """
     runs = F.regexp_extract_all(F.col(text_col), F.lit(f"[{LETTERS}]{{{min_length},}}"), 0)
-    words = docs.select(F.explode(runs).alias("word")).select(F.translate("word", UPPER, LOWER).alias("word"))
+    words = docs.select(F.explode(runs).alias("word")).select(F.when(
+        F.octet_length("word") == F.length("word"), F.lower("word")).otherwise(F.translate("word", UPPER, LOWER)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
-def reduced(word: str) -> Column:
-    """The word with every letter replaced by one of ``SYMBOLS`` symbols."""
-    letters = LOWER + "".join(map(chr, range(0xC0, 0x100)))
-    return F.translate(word, letters, "".join(str(ord(letter) % SYMBOLS) for letter in letters))
+def reduced_keys(words: list[str]) -> list[np.ndarray]:
+    """For each word its reduced form, then all forms made by one deletion or by raising one symbol, as 64-bit numbers.
 
-
-def neighbourhood(word: str) -> Column:
-    """Everything that at most one inserted, deleted or replaced symbol makes of a reduced word."""
-    symbols = F.array(*[F.lit(str(s)) for s in range(SYMBOLS)])
-    size = F.length(word)
-
-    def edited(first: int, skipped: int, new: Column) -> Column:
-        """``new`` texts in place of ``skipped`` symbols, at every place from ``first``."""
-        return F.flatten(F.transform(F.sequence(F.lit(first), size), lambda i: F.transform(new, lambda s: F.concat(
-            F.substring(word, F.lit(1), i - skipped), s, F.substring(word, i + 1, size)))))
-
-    return F.array_distinct(F.concat(F.array(word), edited(1, 1, F.array(F.lit(""))), edited(1, 1, symbols), edited(0, 0, symbols)))
+    A form is the value of its symbols as digits.  The other half of a
+    neighbourhood, insertions and lowered symbols, is what makes the other word
+    of a pair reach this one.
+    """
+    out: list[np.ndarray] = [np.array([], np.int64)] * len(words)
+    sizes = np.array([len(word) for word in words])
+    for size in np.unique(sizes):
+        some = np.flatnonzero(sizes == size)
+        letters = np.frombuffer("".join(words[i] for i in some).encode("utf-32-le"), "<u4").reshape(-1, size)
+        symbols = (letters % SYMBOLS + 1).astype(np.uint64)
+        place = np.array([pow(BASE, int(size) - 1 - i, 2 ** 64) for i in range(size)], np.uint64)
+        own = (symbols * place).sum(1, dtype=np.uint64)
+        before = np.zeros(symbols.shape, np.uint64)  # the value of the symbols before each one, one place lower
+        before[:, 1:] = np.cumsum(symbols * np.append(place[1:], np.uint64(0)), axis=1, dtype=np.uint64)[:, :-1]
+        after = own[:, None] - np.cumsum(symbols * place, axis=1, dtype=np.uint64)
+        deleted = before + after
+        new = np.ones(symbols.shape, bool)
+        new[:, 1:] = symbols[:, 1:] != symbols[:, :-1]  # deleting either of two equal symbols gives the same form
+        raised = [own[:, None] + np.uint64(step) * place for step in range(1, SYMBOLS)]
+        fits = [symbols + np.uint64(step) <= SYMBOLS for step in range(1, SYMBOLS)]
+        keys = np.hstack([own[:, None], deleted, *raised]).view(np.int64)
+        kept = np.hstack([np.ones((len(some), 1), bool), new, *fits])
+        for i, row, mask in zip(some, keys, kept):
+            out[i] = row[mask]
+    return out
 
 
 def halves(word: str) -> Column:
@@ -69,16 +84,23 @@ def halves(word: str) -> Column:
 
 def near_words(words: DataFrame) -> DataFrame:
     """Ordered pairs ``word``, ``near`` that differ by exactly one edit, with the columns ``n`` and ``near_n``."""
-    short = words.where(F.length("word") <= MAX_REDUCED)
-    around = short.withColumn("reduced", reduced("word")).select("word", "n", F.explode(neighbourhood("reduced")).alias("key"))
-    vocabulary = short.select(F.col("word").alias("near"), F.col("n").alias("near_n"), reduced("word").alias("key"))
-    near = around.join(vocabulary, "key")
+
+    @F.pandas_udf("array<bigint>")
+    def around(texts: pd.Series) -> pd.Series:
+        return pd.Series(reduced_keys(list(texts)), dtype=object)
+
+    short = words.where(F.length("word") <= MAX_REDUCED).select("word", "n", around("word").alias("keys"))
+    edited = short.select("word", "n", F.posexplode("keys").alias("place", "key"))
+    vocabulary = short.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("keys")[0].alias("key"))
+    near = edited.join(vocabulary, "key").where("place > 0 or word < near").select("word", "n", "near", "near_n")
     long = words.where(F.length("word") >= MAX_REDUCED).select("word", "n", F.explode(halves("word")).alias("key"))
-    other = long.toDF("near", "near_n", "key")
-    beyond = long.join(other, "key").where(F.greatest(F.length("word"), F.length("near")) > MAX_REDUCED)
+    beyond = long.join(long.toDF("near", "near_n", "key"), "key").where(
+        (F.greatest(F.length("word"), F.length("near")) > MAX_REDUCED) & (F.col("word") < F.col("near")))
     one_edit = F.levenshtein("word", "near", 1) == 1
-    return near.where(one_edit).drop("key").union(
-        beyond.select("word", "n", "near", "near_n").where(one_edit).distinct())
+    pairs = near.where(one_edit).union(beyond.select(*near.columns).where(one_edit).distinct())
+    both = F.array(F.struct("word", "n", "near", "near_n"), F.struct(
+        F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.select(F.inline(both))
 
 
 def spelling_variants(words: DataFrame, *, ratio: int = RATIO) -> DataFrame:
