@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultkit.plans import mappings, reports
+from vaultkit.plans import analysis, mappings, reports
 from vaultkit.plans.model import (
     BUSINESS_SATELLITES, FEED_NAMES, HUBS, LINKS, ORDER_HEADER, ORDER_LINE, PRODUCT, SATELLITES, SUBCATEGORY,
     ShopVault,
 )
 from vaultkit.plans.refresh import refresh
+from vaultkit.plans.star import publish_star
 from vaultkit.session import scratch_dir
 from vaultkit.sources.feeds import read_feed
 from vaultkit.sources.publish import materialize, publish
@@ -259,3 +260,43 @@ def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def feed_delivery_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and delivery day: files, lines, blank and rejected lines."""
     return reports.feed_delivery_daily(_vault(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every product the ten products most often sold in the same orders."""
+    return analysis.products_bought_together(_shared_vault(spark, root))
+
+
+def monthly_revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each month as known at its close and as known now."""
+    return analysis.monthly_revenue_restatement(_vault(spark, root))
+
+
+def product_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every attribute that changed from one product version to the next."""
+    return analysis.product_change_log(_vault(spark, root))
+
+
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Types, different values and delivery times of every field that documents have."""
+    return analysis.feed_field_profile(_vault(spark, root))
+
+
+def product_margin_quarterly(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost and margin of every product and quarter."""
+    return analysis.product_margin_quarterly(_shared_vault(spark, root))
+
+
+def order_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long orders stay in each status before the next one, by month."""
+    return analysis.order_status_durations(_vault(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new customers that order again in later months."""
+    return analysis.customer_cohort_retention(_vault(spark, root))
+
+
+def sales_star_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish order lines and their dimensions in the namespace ``analytics``; returns the order lines."""
+    return publish_star(_shared_vault(spark, root), scratch_dir(spark, "sales_star"))

@@ -353,7 +353,120 @@ FEED_DELIVERY_DAILY_SQL = " UNION ALL ".join(
         count(*) FILTER (WHERE nonblank AND ok AND bad) AS bad_value_lines
       FROM {_checked(feed)} GROUP BY 2""" for feed in FIELDS)
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = _query("""SELECT product_key, CAST(rank AS INTEGER) AS rank, other_product_key, order_count,
+    order_count / (SELECT count(DISTINCT sales_key) FROM sl o WHERE o.product_key = r.product_key) AS share
+  FROM (SELECT a.product_key, b.product_key AS other_product_key, count(*) AS order_count,
+          row_number() OVER (PARTITION BY a.product_key ORDER BY count(*) DESC, b.product_key) AS rank
+        FROM (SELECT DISTINCT sales_key, product_key FROM sl) a
+        JOIN (SELECT DISTINCT sales_key, product_key FROM sl) b
+          ON a.sales_key = b.sales_key AND a.product_key <> b.product_key
+        GROUP BY ALL) r WHERE rank <= 10""")
+
+# Current lines as of each month's close, and as of now, worked out anew for every month.
+MONTHLY_REVENUE_RESTATEMENT_SQL = _query("""SELECT month, lines_at_close, revenue_at_close, lines_now, revenue_now,
+    CAST(revenue_now - revenue_at_close AS BIGINT) AS revenue_change
+  FROM (SELECT month, count(*) FILTER (WHERE NOT now) AS lines_at_close,
+          CAST(coalesce(sum(line_total) FILTER (WHERE NOT now), 0) AS BIGINT) AS revenue_at_close,
+          count(*) FILTER (WHERE now) AS lines_now,
+          CAST(coalesce(sum(line_total) FILTER (WHERE now), 0) AS BIGINT) AS revenue_now
+        FROM (SELECT m.month, m.now, l.effective_ts, l.line_total, row_number() OVER (
+                PARTITION BY m.month, m.now, l.sales_orderline_key ORDER BY l.effective_ts DESC NULLS LAST, l.load_dts DESC,
+                  l.line_total DESC NULLS LAST, l.order_qty DESC NULLS LAST, l.unit_price DESC NULLS LAST,
+                  l.unit_price_discount DESC NULLS LAST) AS rn
+              FROM (SELECT DISTINCT CAST(date_trunc('month', effective_ts) AS DATE) AS month, now
+                    FROM sl, (VALUES (true), (false)) t(now) WHERE effective_ts IS NOT NULL) m
+              JOIN sl l ON l.sales_orderline_key IS NOT NULL AND (m.now OR l.load_dts < m.month + INTERVAL 1 MONTH))
+        WHERE rn = 1 AND CAST(date_trunc('month', effective_ts) AS DATE) = month
+        GROUP BY month)""")
+
+PRODUCT_CHANGE_LOG_SQL = _query(" UNION ALL ".join(
+    f"""SELECT product_main_s_key, product_key, effective_ts, '{c}' AS attribute, CAST(old AS VARCHAR) AS old_value,
+        CAST({c} AS VARCHAR) AS new_value
+      FROM (SELECT *, lag({c}) OVER w AS old, row_number() OVER w AS rn FROM product_main_sb
+            WHERE product_key IS NOT NULL AND effective_ts IS NOT NULL
+            WINDOW w AS (PARTITION BY product_key ORDER BY product_main_s_key))
+      WHERE rn > 1 AND {c} IS DISTINCT FROM old""" for c in PRODUCT_ATTRIBUTE_COLUMNS))
+
+FEED_FIELD_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, f.key AS field, count(*) AS present,
+        any_value(t.documents) - count(*) AS missing,
+        count(*) FILTER (WHERE f.type = 'NULL') AS nulls, count(*) FILTER (WHERE f.type = 'VARCHAR') AS strings,
+        count(*) FILTER (WHERE f.type IN ('UBIGINT', 'BIGINT', 'DOUBLE')) AS numbers,
+        count(*) FILTER (WHERE f.type = 'BOOLEAN') AS booleans, count(*) FILTER (WHERE f.type = 'OBJECT') AS objects,
+        count(*) FILTER (WHERE f.type = 'ARRAY') AS arrays,
+        count(DISTINCT CASE WHEN f.type IN ('VARCHAR', 'BOOLEAN') THEN f.type || f.atom END)
+          + count(DISTINCT CASE WHEN f.type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(f.atom AS DOUBLE) END) AS distinct_values,
+        max(CASE WHEN f.type = 'VARCHAR' THEN CAST(length(f.atom) AS INTEGER) END) AS max_length,
+        min(delivered_at) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+      FROM (SELECT delivered_at, e.key, e.type, e.atom->>'$' AS atom
+            FROM {_parsed(feed)} p, json_each(p.j) e WHERE nonblank AND ok AND json_type(j) = 'OBJECT') f,
+           (SELECT count(*) AS documents FROM {_parsed(feed)} WHERE nonblank AND ok AND json_type(j) = 'OBJECT') t
+      GROUP BY f.key""" for feed in FIELDS)
+
+PRODUCT_MARGIN_QUARTERLY_SQL = _query("""SELECT product_key, year_quarter, count(*) AS line_count,
+    count(*) FILTER (WHERE revenue IS NULL OR cost IS NULL) AS uncosted_lines,
+    coalesce(sum(order_qty) FILTER (WHERE revenue + cost IS NOT NULL), 0) AS quantity,
+    coalesce(sum(revenue) FILTER (WHERE cost IS NOT NULL), 0) AS revenue,
+    coalesce(sum(cost) FILTER (WHERE revenue IS NOT NULL), 0) AS cost,
+    coalesce(sum(revenue - cost), 0) AS margin
+  FROM (SELECT l.product_key, year(l.effective_ts) || '-Q' || quarter(l.effective_ts) AS year_quarter, l.order_qty,
+          CAST(round(CAST(l.order_qty * l.unit_price AS DECIMAL(27,8)) * CAST(1 - l.unit_price_discount AS DECIMAL(10,4)), 4)
+               AS DECIMAL(37,4)) AS revenue,
+          CAST(round(l.order_qty * b.standard_cost, 4) AS DECIMAL(37,4)) AS cost
+        FROM current_lines l
+        LEFT JOIN (SELECT i.*, b.standard_cost FROM product_version_intervals i JOIN product_main_sb b USING (product_main_s_key)) b
+          ON b.product_key = l.product_key AND b.effective_ts <= l.effective_ts AND l.effective_ts < b.effective_ts_end
+        WHERE l.product_key IS NOT NULL AND l.effective_ts IS NOT NULL)
+  GROUP BY ALL""")
+
+ORDER_STATUS_DURATIONS_SQL = _query("""SELECT CAST(date_trunc('month', effective_ts) AS DATE) AS month, status, next_status, is_open,
+    count(*) AS stays, sum(micros) / (count(*) * 86400000000) AS mean_days,
+    quantile_disc(micros, 0.5) / 86400000000 AS median_days, quantile_disc(micros, 0.9) / 86400000000 AS p90_days
+  FROM (SELECT *, lead(status) OVER w AS next_status, lead(sales_s_key) OVER w IS NULL AS is_open,
+          epoch_us(lead(effective_ts) OVER w) - epoch_us(effective_ts) AS micros
+        FROM (SELECT *, lag(status) OVER v AS before, row_number() OVER v AS rn FROM sales_context_sb
+              WHERE sales_key IS NOT NULL AND effective_ts IS NOT NULL
+              WINDOW v AS (PARTITION BY sales_key ORDER BY sales_s_key))
+        WHERE rn = 1 OR status IS DISTINCT FROM before
+        WINDOW w AS (PARTITION BY sales_key ORDER BY sales_s_key))
+  GROUP BY ALL""")
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH active AS (
+    SELECT DISTINCT customer, date_trunc('month', orderdate) AS month
+    FROM (SELECT c.orderdate, CASE WHEN json_type(try_cast(p.line AS JSON)->'$.CustomerID') NOT IN ('OBJECT', 'ARRAY', 'NULL')
+                                   THEN try_cast(p.line AS JSON)->>'$.CustomerID' END AS customer
+          FROM {_checked("order_header_feed")} c JOIN (SELECT DISTINCT file_name, line_no, line FROM order_header_feed) p
+            USING (file_name, line_no) WHERE c.nonblank AND c.ok AND NOT c.bad)
+    WHERE customer IS NOT NULL AND orderdate IS NOT NULL),
+  cohorts AS (SELECT customer, min(month) AS cohort FROM active GROUP BY customer)
+  SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+    count(*) AS customers, any_value(s.n) AS cohort_size, count(*) / any_value(s.n) AS retention
+  FROM active JOIN cohorts USING (customer) JOIN (SELECT cohort, count(*) AS n FROM cohorts GROUP BY cohort) s USING (cohort)
+  GROUP BY cohort, month"""
+
+SALES_STAR_PUBLISH_SQL = _query("""SELECT l.sales_orderline_key,
+    CASE WHEN l.effective_ts >= DATE '2000-01-01' AND l.effective_ts < DATE '2000-01-01' + INTERVAL 20000 DAY
+         THEN CAST(l.effective_ts AS DATE) END AS date_key,
+    p.product_main_s_key, n.product_subcategory_s_key, c.sales_s_key, l.line_total, l.order_qty, l.unit_price, l.unit_price_discount
+  FROM current_lines l
+  LEFT JOIN product_version_intervals p ON p.product_key = l.product_key
+       AND p.effective_ts <= l.effective_ts AND l.effective_ts < p.effective_ts_end
+  LEFT JOIN product_subcategory_effectivity e ON e.product_key = l.product_key
+       AND e.effective_ts <= l.effective_ts AND l.effective_ts < e.effective_ts_end
+  LEFT JOIN subcategory_version_intervals n ON n.product_subcategory_key = e.product_subcategory_key
+       AND n.effective_ts <= l.effective_ts AND l.effective_ts < n.effective_ts_end
+  LEFT JOIN sales_context_intervals c ON c.sales_key = l.sales_key
+       AND c.effective_ts <= l.effective_ts AND l.effective_ts < c.effective_ts_end""")
+
 ORACLE_SQL = {
+    "sales_star_publish": SALES_STAR_PUBLISH_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT_SQL,
+    "product_change_log": PRODUCT_CHANGE_LOG_SQL,
+    "feed_field_profile": FEED_FIELD_PROFILE_SQL,
+    "product_margin_quarterly": PRODUCT_MARGIN_QUARTERLY_SQL,
+    "order_status_durations": ORDER_STATUS_DURATIONS_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "stage_product": STAGE_PRODUCT_SQL,
     "stage_product_subcategory": STAGE_PRODUCT_SUBCATEGORY_SQL,
     "stage_order_header": STAGE_ORDER_HEADER_SQL,

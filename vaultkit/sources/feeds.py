@@ -56,12 +56,14 @@ class FieldSpec:
     """Target column ``column`` read from JSON field ``source`` as ``kind``.
 
     ``kind`` is one of ``string``, ``bigint``, ``decimal``, ``boolean``,
-    ``timestamp`` and ``date`` (see :mod:`vaultkit.functions.documents`).
+    ``timestamp`` and ``date`` (see :mod:`vaultkit.functions.documents`).  A
+    value that cannot be cast rejects its document, or is NULL if not ``strict``.
     """
 
     column: str
     source: str
     kind: str
+    strict: bool = True
 
 
 def with_typed_fields(parsed: DataFrame, fields, keep) -> DataFrame:
@@ -94,7 +96,7 @@ def with_typed_fields(parsed: DataFrame, fields, keep) -> DataFrame:
         text = f"_s{i}" if line and spec.kind == "string" else f"_x{i}"
         value, failed = D.READERS[spec.kind](F.col(f"_t{i}"), F.col(text))
         cols.append(value.alias(spec.column))
-        bad = bad | failed
+        bad = bad | failed if spec.strict else bad
     return described.select(*keep, *cols, bad.alias("bad_value"))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultkit.operators import merge, vault
+from vaultkit.sources import raw_files
 from vaultkit.sources.feeds import parse_feed, stage
 from vaultkit.sources.landing import SPLIT_COLUMN, documents, number_lines, quarantined, raw_lines
 
@@ -34,6 +35,7 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 DATE_COLUMN = "delivered_date"
+BATCH_COLUMN = "batch"
 
 
 def feed_stream(spark: SparkSession, source_dir: str, *, raw: bool = False,
@@ -42,7 +44,7 @@ def feed_stream(spark: SparkSession, source_dir: str, *, raw: bool = False,
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return raw_lines(reader.text(source_dir)) if raw else reader.schema(FEED_SCHEMA).parquet(source_dir)
+    return raw_lines(reader.option("recursiveFileLookup", "true").text(source_dir)) if raw else reader.schema(FEED_SCHEMA).parquet(source_dir)
 
 
 def _append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys) -> None:
@@ -59,14 +61,20 @@ def _append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys) -> N
     rows.write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
+def _put_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch as a partition of its own, which it replaces when it is run again."""
+    rows.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        BATCH_COLUMN).parquet(path)
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, *, wait: bool = True):
     def handle(batch: DataFrame, batch_id: int) -> None:
         handler(number_lines(batch) if SPLIT_COLUMN in batch.columns else batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
 
@@ -92,6 +100,37 @@ def land_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: s
                 checkpoint, available_now)
 
 
+def land_file_streams(spark: SparkSession, manifest: DataFrame, root: str, tables: str, *,
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> list:
+    """Land each new raw file of every source that ``manifest`` (column ``table``) lists, once and side by side.
+
+    Files lie below ``root/<source>``, as in :mod:`vaultkit.sources.raw_files`.
+    Below ``tables`` each source has its own ``landing``, ``quarantine`` and
+    ``checkpoint``, so one source can stop or fall behind without the others.
+    A file is numbered and parsed within one batch, and a batch that is run again
+    replaces what it wrote, so tables and checkpoint belong together.  With ``available_now`` all files that
+    have arrived are landed before this returns.
+    """
+    def handler(source: str):
+        base = f"{tables.rstrip('/')}/{source}"
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            parsed = raw_files.parse_files(batch)
+            _put_batch(raw_files.landed(parsed), f"{base}/landing", batch_id)
+            _put_batch(raw_files.quarantined(parsed, source), f"{base}/quarantine", batch_id)
+
+        return handle, f"{base}/checkpoint"
+
+    running = []
+    for source in sorted({r["table"] for r in manifest.select("table").collect()}):
+        stream = feed_stream(spark, f"{root.rstrip('/')}/{source}", raw=True, max_files_per_trigger=max_files_per_trigger)
+        running.append(_run(stream, *handler(source), available_now, wait=False))
+    if available_now:
+        for query in running:
+            query.awaitTermination()
+    return running
+
+
 def _quarantine_rejected(spark: SparkSession, source_name: str, parsed: DataFrame, fields, quarantine: str):
     rejected = quarantined(source_name, parsed, fields).dropDuplicates(["file_name", "line_no"])
     _append_new_rows(spark, rejected, quarantine, ["file_name", "line_no"])
