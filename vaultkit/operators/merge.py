@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Partition column and its text format for each granularity of business time.
@@ -81,34 +81,46 @@ def read_satellite(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def upsert_versions(spark: SparkSession, path: str, versions: DataFrame, version_cols, *,
-                    granularity: str = "month") -> None:
-    """Merge satellite ``versions`` into the table at ``path``.
+                    granularity: str = "month") -> tuple[int, int]:
+    """Merge satellite ``versions`` into the table at ``path``; returns how many were inserted and updated.
 
     ``version_cols`` identify a version (every column except ``load_dts``).  A
     version present in both keeps the later ``load_dts``; no version is ever
-    removed.  Only the periods (months, or days for large streaming tables)
-    present in ``versions`` are rewritten; ``granularity`` must match the one
-    the table was written with.
+    removed.  Only the periods (months, or days for large streaming tables) in
+    which ``versions`` change something are rewritten; ``granularity`` must
+    match the one the table was written with.
     """
     version_cols = list(version_cols)
     column, period = _period(granularity)
     batch = versions.withColumn(column, period)
     existing = read_table(spark, path)
     if existing is None:
-        batch.write.mode("overwrite").partitionBy(column).parquet(path)
-        return
-    # The touched periods: at most one per month or day of business time.
-    periods = [r[0] for r in batch.select(column).distinct().collect()]
-    if not periods:
-        return
-    named = [p for p in periods if p is not None]
-    touched = F.col(column).isin(named) if named else F.lit(False)
-    if None in periods:
-        touched = touched | F.col(column).isNull()
+        inserted = Observation()
+        batch.observe(inserted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(column).parquet(path)
+        return inserted.get["rows"], 0
+    touched = _in_periods(batch, column)
+    if touched is None:
+        return 0, 0
     current = existing.where(touched).select(*batch.columns)
     others = [c for c in batch.columns if c not in version_cols and c not in ("load_dts", column)]
-    merged = current.unionByName(batch).groupBy(*version_cols, column).agg(
-        F.max("load_dts").alias("load_dts"), *[F.max(c).alias(c) for c in others])
-    merged = merged.select(*batch.columns).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    known = F.lit(None).cast("timestamp_ntz")
+    merged = current.withColumn("_known", F.col("load_dts")).unionByName(batch.withColumn("_known", known)).groupBy(
+        *version_cols, column).agg(F.max("load_dts").alias("load_dts"), F.max("_known").alias("_known"),
+                                   *[F.max(c).alias(c) for c in others]).checkpoint()
+    inserted, moved = F.col("_known").isNull(), F.col("load_dts") > F.col("_known")
+    changed = merged.where(inserted | moved)
+    counts = changed.agg(F.count(F.when(inserted, 1)), F.count(F.when(moved, 1))).first()
+    rewritten = _in_periods(changed, column)
+    if rewritten is not None:
+        (merged.where(rewritten).select(*batch.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+    return counts[0], counts[1]
+
+
+def _in_periods(rows: DataFrame, column: str):
+    """Condition for the periods that ``rows`` have (at most one per month or day of business time), or None."""
+    periods = [r[0] for r in rows.select(column).distinct().collect()]
+    if not periods:
+        return None
+    named = F.col(column).isin([p for p in periods if p is not None])
+    return named | F.col(column).isNull() if None in periods else named

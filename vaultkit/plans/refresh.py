@@ -1,4 +1,4 @@
-"""Rebuild and publish the whole vault from the feeds, layer by layer.
+"""Rebuild and publish the whole vault from the feeds, or load new deliveries into its raw tables.
 
 Order: landing (documents and quarantine) -> raw vault (hubs, links,
 satellites) -> business vault (numbered dimensions, intervals, effectivity)
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultkit.functions.calendar import calendar
+from vaultkit.operators import merge
 from vaultkit.operators.vault import union_sources
-from vaultkit.plans.model import BUSINESS_SATELLITES, FEED_NAMES, RAW_VAULT, ShopVault
+from vaultkit.plans.model import BUSINESS_SATELLITES, FEED_NAMES, RAW_VAULT, SATELLITES, ShopVault
 from vaultkit.sources.landing import documents, quarantined
 from vaultkit.sources.feeds import parse_feed
 from vaultkit.sources.publish import materialize, publish
@@ -37,6 +38,33 @@ INTERVALS = {
 CALENDARS = {"date_ref": "dv", "date_d": "analytics"}
 
 
+def load_new(v: ShopVault, tables: str) -> DataFrame:
+    """Merge a delivery into the 14 raw vault tables below the folder ``tables``.
+
+    ``v`` holds the newly delivered feed rows only; missing tables are created.
+    Hubs and links get the keys that they lack, satellites new versions and
+    later load times; nothing is removed, and the same delivery changes nothing
+    a second time.  Returns ``object, rows_before, inserted, updated,
+    rows_after`` for each table.
+    """
+    spark, counts = v.spark, []
+    for name in RAW_VAULT:
+        path, rows = f"{tables.rstrip('/')}/{name}", v.object(name)
+        table = merge.read_table(spark, path)
+        before = table.count() if table is not None else 0
+        if name in SATELLITES:
+            inserted, updated = merge.upsert_versions(spark, path, rows, [c for c in rows.columns if c not in ("load_dts", "rec_src")])
+        else:
+            inserted, updated = merge.insert_new_keys(spark, path, rows, rows.columns[0]), 0
+        counts.append((name, before, inserted, updated, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "object string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint")
+
+
+def read_object(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table that :func:`load_new` maintains, without the column that it is partitioned by."""
+    return spark.read.parquet(f"{tables.rstrip('/')}/{name}").drop(merge.MONTH_COLUMN)
+
+
 def refresh(spark: SparkSession, feeds: dict, warehouse: str, *, load_dts=None,
             calendar_start: str = "2000-01-01", calendar_days: int = 20000) -> DataFrame:
     """Rebuild every layer under ``warehouse`` and return ``layer, object, row_count``.
