@@ -99,7 +99,7 @@ def test_decimals_round_to_four_places(spark, text, expected):
     assert rejected == [] and row["d"] == Decimal(expected)
 
 
-@pytest.mark.parametrize("text", ["12.50", "7.0", "1e3", "-0.10", "123456789012345678901234567890123456789012"])
+@pytest.mark.parametrize("text", ["12.50", "7.0", "1e3", "-0", "0", "-0.10", "123456789012345678901234567890123456789012"])
 def test_strings_keep_the_text_of_numbers(spark, text):
     row, rejected = _typed(spark, f'{{"x":"a \\" 5.0","N":2,"S":{text}}}')
     assert rejected == [] and row["s"] == text and row["n"] == 2

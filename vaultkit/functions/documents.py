@@ -109,9 +109,11 @@ def value_text(value) -> Column:
     return F.try_variant_get(_col(value), "$", "string")
 
 
-def changes_number_text(vtype) -> Column:
-    """True for numbers whose text a variant does not keep: all but plain integers of up to 64 bits."""
-    return F.coalesce(_is_number(_col(vtype)) & (_col(vtype) != "BIGINT"), F.lit(False))
+def changes_number_text(vtype, text, line) -> Column:
+    """True for numbers whose text a variant does not keep: all but plain integers of up to 64 bits, and ``-0``."""
+    integer = _col(vtype) == "BIGINT"
+    negative_zero = integer & (_col(text) == "0") & _col(line).rlike(r":\s*-0\s*[,}]")
+    return F.coalesce(_is_number(_col(vtype)) & (~integer | negative_zero), F.lit(False))
 
 
 def with_quoted_numbers(line) -> Column:

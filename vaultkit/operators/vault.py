@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultkit.functions.keys import composite_key, nulls_last_key
+from vaultkit.functions.keys import composite_key, nulls_last_key, with_audit
 from vaultkit.operators.ordering import dense_number
 
 DEFAULT_REC_SRC = "sales"
@@ -65,10 +65,8 @@ def hub(sources, key: str, id_col: str | None = None, *, business_key: str | Non
         s.select(F.col(business_key).cast("string").alias(key), F.col(load_dts).alias("load_dts"))
         for s in _as_list(sources)
     ])
-    return (
-        rows.groupBy(key).agg(F.min("load_dts").alias("load_dts"))
-        .select(key, F.col(key).alias(id_col), "load_dts", F.lit(rec_src).alias("rec_src"))
-    )
+    first = rows.groupBy(key).agg(F.min("load_dts").alias("load_dts"))
+    return with_audit(first.select(key, F.col(key).alias(id_col), "load_dts"), rec_src, "load_dts")
 
 
 def link(sources, key: str, parts, *, load_dts: str = "load_dts",
@@ -88,7 +86,7 @@ def link(sources, key: str, parts, *, load_dts: str = "load_dts",
     # Plain columns and a minimum are hashed, so copies shrink before any row is sorted.
     rows = rows.groupBy(*parts).agg(F.min("load_dts").alias("load_dts")).withColumn(key, composite_key(*parts))
     first = first_seen(rows, key, ["load_dts", *parts], [*parts, "load_dts"])
-    return first.select(key, *parts, "load_dts", F.lit(rec_src).alias("rec_src"))
+    return with_audit(first.select(key, *parts, "load_dts"), rec_src, "load_dts")
 
 
 def satellite(sources, key: str, attributes=(), *, effective_ts: str = "effective_ts",
@@ -105,7 +103,7 @@ def satellite(sources, key: str, attributes=(), *, effective_ts: str = "effectiv
                  *[F.col(a) for a in attributes])
         for s in _as_list(sources)
     ])
-    return collapse(rows).select(key, "load_dts", "effective_ts", *attributes, F.lit(rec_src).alias("rec_src"))
+    return with_audit(collapse(rows).select(key, "load_dts", "effective_ts", *attributes), rec_src, "load_dts")
 
 
 def business_satellite(sat: DataFrame, key: str, name: str, *, effective_ts: str = "effective_ts",

@@ -85,7 +85,7 @@ def with_typed_fields(parsed: DataFrame, fields, keep) -> DataFrame:
         *[D.value_text(f"_v{i}").alias(f"_x{i}") for i in range(len(sources))])
     texts = {i for i, src in enumerate(sources) if any(f.source == src and f.kind == "string" for f in fields)}
     if line and texts:
-        odd = {i: D.changes_number_text(f"_t{i}") for i in texts}
+        odd = {i: D.changes_number_text(f"_t{i}", f"_x{i}", "_line") for i in texts}
         quoted = F.when(reduce(Column.__or__, odd.values()), D.with_quoted_numbers("_line"))
         described = described.withColumn("_quoted", quoted).withColumns({
             f"_s{i}": F.when(odd[i], F.try_variant_get(D.field("_quoted", sources[i]), "$", "string")).otherwise(F.col(f"_x{i}"))
