@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultkit.llm import (decontamination, exact_dedup, language, licenses, minhash, packing, quality, secret_scan, sharding,
                           simhash, url_filter, whitening)
+from vaultkit.llm.labelled_urls import LABELLED_URLS
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -59,7 +60,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
-    return url_filter.judge(table(spark, sf_dir, "pages"), URL_RULES, url_filter.train(url_filter.default_table())).select(
+    return url_filter.judge(table(spark, sf_dir, "pages"), URL_RULES, url_filter.train(LABELLED_URLS)).select(
         "page_id", "host", "path", "rule", "verdict", "score")
 
 
