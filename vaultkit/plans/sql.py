@@ -353,14 +353,16 @@ FEED_DELIVERY_DAILY_SQL = " UNION ALL ".join(
         count(*) FILTER (WHERE nonblank AND ok AND bad) AS bad_value_lines
       FROM {_checked(feed)} GROUP BY 2""" for feed in FIELDS)
 
-PRODUCTS_BOUGHT_TOGETHER_SQL = _query("""SELECT product_key, CAST(rank AS INTEGER) AS rank, other_product_key, order_count,
-    order_count / (SELECT count(DISTINCT sales_key) FROM sl o WHERE o.product_key = r.product_key) AS share
-  FROM (SELECT a.product_key, b.product_key AS other_product_key, count(*) AS order_count,
-          row_number() OVER (PARTITION BY a.product_key ORDER BY count(*) DESC, b.product_key) AS rank
-        FROM (SELECT DISTINCT sales_key, product_key FROM sl) a
-        JOIN (SELECT DISTINCT sales_key, product_key FROM sl) b
-          ON a.sales_key = b.sales_key AND a.product_key <> b.product_key
-        GROUP BY ALL) r WHERE rank <= 10""")
+PRODUCTS_BOUGHT_TOGETHER_SQL = _query("""SELECT r.product_key, CAST(r.rank AS INTEGER) AS rank, r.other_product_key, r.order_count,
+    r.order_count / o.orders AS share
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_key ORDER BY order_count DESC, other_product_key) AS rank
+        FROM (SELECT a.product_key, b.product_key AS other_product_key, count(*) AS order_count
+              FROM (SELECT DISTINCT sales_key, product_key FROM sl) a
+              JOIN (SELECT DISTINCT sales_key, product_key FROM sl) b
+                ON a.sales_key = b.sales_key AND a.product_key <> b.product_key
+              GROUP BY a.product_key, b.product_key)) r
+  JOIN (SELECT product_key, count(DISTINCT sales_key) AS orders FROM sl GROUP BY product_key) o USING (product_key)
+  WHERE r.rank <= 10""")
 
 # Current lines as of each month's close, and as of now, worked out anew for every month.
 MONTHLY_REVENUE_RESTATEMENT_SQL = _query("""SELECT month, lines_at_close, revenue_at_close, lines_now, revenue_now,
