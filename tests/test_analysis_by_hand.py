@@ -6,9 +6,12 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.test_reports_by_hand import MOVED, SCHEMA, day, line, product, rows, shop
+from vaultkit.operators.bitemporal import END, restated_ends
 from vaultkit.plans import analysis
 from vaultkit.plans.model import ORDER_HEADER, ORDER_LINE, PRODUCT, ShopVault
 from vaultkit.plans.star import publish_star
@@ -49,6 +52,27 @@ def test_changes_name_each_attribute_with_both_values(spark):
         ("1", day(4), "list_price", "5.0000", None), ("1", day(4), "name", "wheel", "Wheel")]
 
 
+def test_late_versions_shorten_intervals_from_their_delivery_on(spark):
+    # The version of day 5 arrives on day 9; that of day 3 is corrected on day 7 and then delivered again as it was.
+    end = dt.datetime(9999, 12, 31)
+    v = shop(spark, {PRODUCT: [(3, product("1", 3)), (6, product("1", 6)), (9, product("1", 5)), (7, product("1", 3, name="Wheel")),
+                               (8, product("1", 3)), (8, product("1", 6))]})
+    found = analysis.product_bitemporal_history(v)
+    assert rows(found, "effective_ts", "name", "effective_ts_end", "known_from", "known_to") == sorted([
+        (day(3), "wheel", end, day(3), day(6)), (day(3), "wheel", day(6), day(6), day(7)), (day(3), "Wheel", day(6), day(7), day(8)),
+        (day(3), "wheel", day(6), day(8), day(9)), (day(3), "wheel", day(5), day(9), end), (day(5), "wheel", day(6), day(9), end),
+        (day(6), "wheel", end, day(6), end)], key=str)
+
+
+@given(st.dictionaries(st.integers(0, 30), st.integers(0, 8), max_size=12))
+def test_restated_ends_equal_the_intervals_of_every_time(known):
+    found = list(restated_ends((None, start, first) for start, first in sorted(known.items())))
+    for k in range(9):
+        starts = sorted(start for start, first in known.items() if first <= k)
+        assert sorted((start, end) for _, start, end, since, until in found if since <= k < until) == list(zip(starts, [*starts[1:], END]))
+    assert len(found) <= 2 * len(known)
+
+
 def test_fields_are_profiled_by_name_and_type(spark):
     texts = ['{"a": 1, "new": "é🙂"}', '{"a": 1.0, "A": null}', '{"a": "1"}', '{"a": 1e0}', '{"a": true}', '{"a": [1]}',
              '{"a": 0.00001}', '{"a": 1E-5}', "[1]", "broken"]

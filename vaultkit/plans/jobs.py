@@ -277,6 +277,11 @@ def product_change_log(spark: SparkSession, root: str) -> DataFrame:
     return analysis.product_change_log(_vault(spark, root))
 
 
+def product_bitemporal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which product version was valid when, and when that was known."""
+    return analysis.product_bitemporal_history(_shared_vault(spark, root))
+
+
 def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Types, different values and delivery times of every field that documents have."""
     return analysis.feed_field_profile(_vault(spark, root))

@@ -389,6 +389,26 @@ PRODUCT_CHANGE_LOG_SQL = _query(" UNION ALL ".join(
             WINDOW w AS (PARTITION BY product_key ORDER BY product_main_s_key))
       WHERE rn > 1 AND {c} IS DISTINCT FROM old""" for c in PRODUCT_ATTRIBUTE_COLUMNS))
 
+# The intervals are computed anew for every delivery time, then equal neighbours become one period.
+_SAME_PRODUCT = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in ["product_key", "effective_ts", *PRODUCT_ATTRIBUTE_COLUMNS])
+_PRODUCT_STATE = ", ".join(["product_key", "effective_ts", *PRODUCT_ATTRIBUTE_COLUMNS])
+PRODUCT_BITEMPORAL_HISTORY_SQL = _query(f"""SELECT b.product_main_s_key, a.product_key, a.effective_ts, a.effective_ts_end,
+    a.known_from, a.known_to, b.name, b.list_price
+  FROM (SELECT {_PRODUCT_STATE}, effective_ts_end, min(k) AS known_from, max(k_next) AS known_to
+        FROM (SELECT *, n - row_number() OVER (PARTITION BY {_PRODUCT_STATE}, effective_ts_end ORDER BY n) AS island
+              FROM (SELECT *, coalesce(lead(effective_ts) OVER (PARTITION BY product_key, n ORDER BY effective_ts NULLS LAST, load_dts,
+                                {", ".join(f"{c} NULLS LAST" for c in PRODUCT_ATTRIBUTE_COLUMNS)}), {END}) AS effective_ts_end
+                    FROM (SELECT {", ".join(f"s.{c}" for c in _PRODUCT_STATE.split(", "))}, k, k_next, n, max(load_dts) AS load_dts
+                          FROM sp s JOIN (SELECT product_key, load_dts AS k, coalesce(lead(load_dts) OVER w, {END}) AS k_next,
+                                            row_number() OVER w AS n
+                                          FROM (SELECT DISTINCT product_key, load_dts FROM sp)
+                                          WINDOW w AS (PARTITION BY product_key ORDER BY load_dts)) t
+                            ON s.product_key IS NOT DISTINCT FROM t.product_key AND s.load_dts <= t.k
+                          GROUP BY ALL))
+              WHERE effective_ts < effective_ts_end)
+        GROUP BY {_PRODUCT_STATE}, effective_ts_end, island) a
+  JOIN product_main_sb b ON {_SAME_PRODUCT}""")
+
 FEED_FIELD_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{feed}' AS feed, f.key AS field, count(*) AS present,
         any_value(t.documents) - count(*) AS missing,
@@ -465,6 +485,7 @@ ORACLE_SQL = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT_SQL,
     "product_change_log": PRODUCT_CHANGE_LOG_SQL,
+    "product_bitemporal_history": PRODUCT_BITEMPORAL_HISTORY_SQL,
     "feed_field_profile": FEED_FIELD_PROFILE_SQL,
     "product_margin_quarterly": PRODUCT_MARGIN_QUARTERLY_SQL,
     "order_status_durations": ORDER_STATUS_DURATIONS_SQL,
