@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -47,6 +47,21 @@ def test_overfull_buckets_split(spark):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
 
 
+def test_every_text_is_filed_in_the_bucket_of_its_key(spark):
+    texts = sentences(5, 300) + ["hot"] * 200 + ["a  b", "a b"]
+    entries, index = exact_dedup.build_index(documents(spark, texts), bucket_keys=20)
+    found = index.collect()
+    assert len(found) == 302 and all(f"{r.key % 2 ** 64:064b}".startswith(r.bucket) and r.place == 1 for r in found)
+    assert max(Counter(r.bucket for r in found).values()) <= 20
+    assert {(r.bucket, r.key) for r in entries.collect()} == {(r.bucket, r.key) for r in found}
+
+
+def test_only_repeated_keys_are_in_the_bitmap(spark):
+    keys = spark.createDataFrame([(k,) for k in (5, 5, 70, -1, -1, 9)], "key bigint")
+    bits = {r.word: r.bits for r in exact_dedup._repeated_keys(keys).collect()}
+    assert bits == {0: 1 << 5, exact_dedup.BITMAP_WORDS - 1: -2 ** 63}
+
+
 def plain_fingerprint(text):
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", words) if w]
