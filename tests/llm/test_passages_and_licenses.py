@@ -61,6 +61,14 @@ def test_passages_are_cut_out_of_the_text(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {0: "Before; after!", 1: "Clean text.", 2: None, 3: ""}
 
 
+def test_a_text_is_not_taken_for_an_id(spark):
+    docs = spark.createDataFrame([("alpha beta", None), (None, "alpha beta")], "doc_id string, text string")
+    windows = decontamination.item_windows(spark.createDataFrame([(1, "alpha beta")], "item_id int, text string"))
+    found = {r.doc_id: (r.n_words, r.n_hit) for r in decontamination.find_passages(docs, windows).collect()}
+    assert found == {"alpha beta": (0, 0), None: (2, 2)}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, windows).collect()] == ["alpha beta"]
+
+
 def test_empty_benchmark_and_documents(spark):
     none = decontamination.item_windows(spark.createDataFrame([], "item_id bigint, text string"))
     assert [r.n_hit for r in decontamination.find_passages(documents(spark, ["a b", None]), none).collect()] == [0, 0]

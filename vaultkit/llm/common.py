@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultkit.session import scratch_dir
@@ -19,6 +19,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(df: DataFrame, *columns: str) -> Column:
+    """A hash of ``columns`` that also tells which of them are null; a plain hash skips nulls."""
+    return F.xxhash64(*[part for c in columns for part in (df[c].isNull(), df[c])])
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows of ``df``, the same ones in every run: those whose ``key`` has the smallest hashes."""
     keys = df.select(key).where(F.col(key).isNotNull()).orderBy(F.xxhash64(key), key).limit(rows)

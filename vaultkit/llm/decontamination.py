@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultkit.llm.common import stored
+from vaultkit.llm.common import row_key, stored
 
 WINDOW = 10
 MAX_ANCHORS = 20_000  # for each scan; more anchors take more scans
@@ -75,7 +75,7 @@ def find_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", t
     its id and text, so null and repeated ids are safe, and equal rows get equal
     results.  Other columns of ``docs`` are ignored.
     """
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"),
+    rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).alias("text"))
     anchors = sorted(r["anchor"] for r in windows.select("anchor").distinct().collect())
     reach = (windows.agg(F.max("length")).first()[0] or 1) - 1
@@ -103,7 +103,7 @@ def find_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", t
 def drop_contaminated(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, with all their columns."""
     hit = find_passages(docs, windows, id_col, text_col).where("n_hit > 0").select(F.col("row_key").alias("_hit"))
-    return docs.join(hit, F.xxhash64(docs[id_col], docs[text_col]) == hit["_hit"], "left_anti")
+    return docs.join(hit, row_key(docs, id_col, text_col) == hit["_hit"], "left_anti")
 
 
 def cut_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,5 +117,5 @@ def cut_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", te
     shorter = F.array_join(F.filter(pieces, lambda piece, i: ~F.exists(
         hit["_spans"], lambda s: (i >= s["start"]) & (i < s["start"] + s["length"]))), "")
     text = F.when(hit["_hit"].isNull(), docs[text_col]).otherwise(shorter).alias(text_col)
-    return docs.join(hit, F.xxhash64(docs[id_col], docs[text_col]) == hit["_hit"], "left").select(
+    return docs.join(hit, row_key(docs, id_col, text_col) == hit["_hit"], "left").select(
         *[text if column == text_col else docs[column] for column in docs.columns])

@@ -24,8 +24,9 @@ TRAINING_DOCUMENTS = 500  # for each language
 TEXT_WEIGHT = 40  # a text counts as much as this many independent trigrams at most
 DECLARED = 0.8  # how often the declared language is right
 SMOOTHING = 5.0  # pages that the level above counts as
-MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
-DECLARATION = r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)"
+# An unclosed script or comment runs to the end, and a tag ends before the next one, so no text is searched twice.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1[^<>]*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+DECLARATION = r"(?is)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)"
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -120,6 +121,7 @@ def identify(pages: DataFrame, model: dict[str, np.ndarray], id_col: str = "page
         prior = [(F.col(f"{c}_{level}") + SMOOTHING * p) / (F.col(f"n{level}") + SMOOTHING) for c, p in zip(own, prior)]
     priors = levels.select("host", F.col("n0").alias("pages"), *[F.col(f"{c}_0").alias(f"{c}_sum") for c in own],
                            *[p.alias(f"{c}_prior") for c, p in zip(own, prior)])
+    priors = stored(priors, "host-priors")  # a table of its own, so that Spark can split the join on a large host
     # A page's own share is taken out of its host's sum, so that it does not count twice.
     fused = [F.col(c) * (F.col(f"{c}_sum") - F.col(c) + SMOOTHING * F.col(f"{c}_prior")) / (F.col("pages") - 1 + SMOOTHING) for c in own]
     fused = first.join(priors, "host").select("page_id", "declared_lang", "text", "host", F.array(*fused).alias("weights"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultkit.llm.common import stored
+from vaultkit.llm.common import row_key, stored
 
 # In the order in which spans with the same start are listed: pattern, group of the value, its least length.
 PATTERNS = {
@@ -66,7 +66,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     owner = F.col("source") if owner is None else owner
     rows = docs.select(
-        F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"), owner.cast("string").alias("owner"),
+        row_key(docs, id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"), owner.cast("string").alias("owner"),
         (owner if repository is None else repository).cast("string").alias("repository"),
         spans(F.coalesce(F.col(text_col), F.lit(""))).alias("found"))
     rows = stored(rows, "candidates")
