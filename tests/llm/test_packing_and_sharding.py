@@ -83,6 +83,20 @@ def test_copies_share_a_shard_if_it_can_hold_them(spark):
     assert rows.groupby("shard")["size"].sum().max() <= 1.1 * rows.groupby("shard")["size"].sum().min()
 
 
+def test_large_groups_are_split_where_they_leave_shards_uneven(spark):
+    texts = [text for text in sentences(10, 13) for _ in range(60)] + sentences(11, 20)
+    rows = sharding.assign_shards(documents(spark, texts), shards=8).toPandas()
+    by = rows.groupby("shard")
+    assert by["size"].sum().max() <= 1.05 * rows["size"].sum() / 8 and by.size().max() <= 1.05 * len(texts) / 8
+    assert by["size"].sum().min() >= 0.95 * rows["size"].sum() / 8
+
+
+def test_groups_stay_whole_where_splitting_does_not_help():
+    sizes = np.array([[90.0] * 3, [5.0] * 3, [5.0] * 3, [3.0] * 3, [3.0] * 3])  # one document holds most bytes
+    shard, split = sharding.divide(sizes, np.array([-1, 0, 0, 1, 1]), 2)
+    assert shard[1] == shard[2] and shard[3] == shard[4] and split.tolist() == [True, False, False, False, False]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack_documents(empty).count() == sharding.assign_shards(empty).count() == 0
