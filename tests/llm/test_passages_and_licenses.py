@@ -35,9 +35,9 @@ def expected_hits(texts, items):
     return out
 
 
-@pytest.mark.parametrize("anchors", [20_000, 7])
-def test_passages_equal_brute_force(spark, monkeypatch, anchors):
-    monkeypatch.setattr(decontamination, "MAX_ANCHORS", anchors)
+@pytest.mark.parametrize("numbers", [decontamination.BITMAP_WORDS, 1])
+def test_passages_equal_brute_force(spark, monkeypatch, numbers):
+    monkeypatch.setattr(decontamination.anchor_bitmap, "__defaults__", (numbers,))
     passages = sentences(4, 6, 25)
     items = [*enumerate(passages), (6, passages[0]), (7, "Short ITEM é"), (8, "東京"), (9, None), (10, "?!"), (11, "of of of of of of of of of of of")]
     filler = sentences(5, 10)

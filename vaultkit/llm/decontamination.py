@@ -2,9 +2,10 @@
 
 A benchmark item is cut into windows of consecutive words.  Each window is filed
 under its anchor: its two adjacent words with the most letters, which are likely to
-be rare together.  The anchors are a broadcast hash set: one scan tests every pair
-of document words against it and keeps the words around a hit.  Only there are windows compared, word for word, so a
-document is marked only for a passage that it really has.
+be rare together.  The anchors' hashes are broadcast as a bitmap of limited size: one
+scan tests every pair of document words against it and keeps the words around a hit.
+Only there are windows compared, word for word, so a document is marked only for a
+passage that it really has.  A benchmark too large for the bitmap only costs more comparisons.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from vaultkit.llm.common import row_key, stored
 
 WINDOW = 10
-MAX_ANCHORS = 20_000  # for each scan; more anchors take more scans
+BITMAP_WORDS = 1 << 18  # of 64 bits each, at most; enough for 260,000 anchors at one bit in 64
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = BETWEEN.replace("[", "[^")
@@ -51,18 +52,47 @@ def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "tex
         "passage", "length", "at.anchor", "at.place", "item_id").distinct(), "windows")
 
 
-def _scan(rows: DataFrame, anchors: list[str], reach: int) -> DataFrame:
-    """``row_key``, ``doc_id``, ``n_words`` and ``near``: where anchors stand, with ``reach`` words on either side."""
-    split = rows.select("row_key", "doc_id", words("text").alias("w"))
-    # As SQL text, because thousands of literals are slow to build one by one.  Words hold no quotes.
-    pairs, starts, alone = (", ".join(f"'{x}'" for x in xs or [""]) for xs in (
-        anchors, sorted({a.split(" ")[0] for a in anchors}), [a for a in anchors if " " not in a]))
-    near = F.expr(f"""transform(w, (word, i) -> CASE
-        WHEN lower(word) IN ({starts})
-         AND (concat_ws(' ', lower(word), lower(get(w, i + 1))) IN ({pairs}) OR lower(word) IN ({alone}))
+def _hashes(words_: Column) -> Column:
+    return F.transform(words_, lambda word: F.xxhash64(F.lower(word)))
+
+
+# Hashes of an anchor's first word, of an anchor of two words, and of one that is a single word.
+FIRST, PAIR, ALONE = "{0}", "({0} ^ shiftrightunsigned({1}, 1))", "(~{0})"
+
+
+def anchor_bitmap(anchors: DataFrame, most: int = BITMAP_WORDS) -> list[int]:
+    """A Bloom filter of the column ``anchor``: at most ``most`` numbers, in which each hash sets two bits of one number."""
+    words_ = min(most, 1 << max(anchors.count() - 1, 0).bit_length())
+    first, pair, alone = (kind.format("h[0]", "h[1]") for kind in (FIRST, PAIR, ALONE))
+    hashed = anchors.select(_hashes(F.split("anchor", " ")).alias("h")).select(F.explode(F.expr(
+        f"array({first}, if(size(h) > 1, {pair.replace('h[1]', 'get(h, 1)')}, {alone}))")).alias("hash"))
+    at, mask = _place("hash", words_)
+    found = hashed.groupBy(F.expr(at).alias("at")).agg(F.bit_or(F.expr(mask)).alias("bits")).collect()  # at most ``most`` rows
+    out = [0] * words_
+    for r in found:
+        out[r["at"]] = r["bits"]
+    return out
+
+
+def _place(key: str, words_: int) -> tuple[str, str]:
+    """Which number of a bitmap of ``words_`` numbers has a hash's bits, and those bits."""
+    bits = [f"shiftleft(1L, CAST(shiftrightunsigned({key}, {skip}) & 63 AS int))" for skip in (0, 6)]
+    return f"CAST(shiftrightunsigned({key}, 12) & {words_ - 1} AS int)", f"({' | '.join(bits)})"
+
+
+def _scan(rows: DataFrame, bitmap: list[int], reach: int) -> DataFrame:
+    """``row_key``, ``doc_id``, ``n_words`` and ``near``: where anchors may stand, with ``reach`` words on either side."""
+    split = rows.select("row_key", "doc_id", words("text").alias("w")).withColumn("h", _hashes(F.col("w")))
+    bits = f"CAST(split('{','.join(map(str, bitmap))}', ',') AS array<bigint>)"  # folded into one constant
+
+    def has(kind: str) -> str:
+        at, mask = _place(kind.format("x", "get(h, i + 1)"), len(bitmap))
+        return f"get({bits}, {at}) & {mask} = {mask}"
+
+    near = F.expr(f"""transform(h, (x, i) -> CASE WHEN {has(FIRST)} AND (({has(PAIR)}) OR ({has(ALONE)}))
         THEN named_struct('at', i, 'first', greatest(i - {reach}, 0),
                           'words', slice(w, greatest(i - {reach}, 0) + 1, {2 * reach + 1}),
-                          'anchors', array_distinct(array(concat_ws(' ', lower(word), lower(get(w, i + 1))), lower(word)))) END)""")
+                          'anchors', array_distinct(array(concat_ws(' ', lower(w[i]), lower(get(w, i + 1))), lower(w[i])))) END)""")
     return split.select("row_key", "doc_id", F.size("w").cast("bigint").alias("n_words"), F.array_compact(near).alias("near"))
 
 
@@ -77,24 +107,19 @@ def find_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", t
     """
     rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).alias("text"))
-    anchors = sorted(r["anchor"] for r in windows.select("anchor").distinct().collect())
     reach = (windows.agg(F.max("length")).first()[0] or 1) - 1
-    scans = [stored(_scan(rows, anchors[i:i + MAX_ANCHORS], reach), "scan") for i in range(0, max(len(anchors), 1), MAX_ANCHORS)]
-    near = [scan.select("row_key", F.explode("near").alias("near")).distinct().select(
-        "row_key", "near.*", F.explode("near.anchors").alias("anchor")) for scan in scans]
-    tried = [places.join(windows, "anchor").where("at >= place").withColumn("start", F.col("at") - F.col("place")).where(
-        _passage(F.slice("words", F.col("start") - F.col("first") + 1, F.col("length"))) == F.col("passage")).select(
-        "row_key", "start", "length", "item_id") for places in near]
-    found = tried[0]
-    for more in tried[1:]:
-        found = found.union(more)
+    scan = stored(_scan(rows, anchor_bitmap(windows.select("anchor").distinct()), reach), "scan")
+    places = scan.select("row_key", F.explode("near").alias("near")).distinct().select(
+        "row_key", "near.*", F.explode("near.anchors").alias("anchor"))
+    found = places.join(windows, "anchor").where("at >= place").withColumn("start", F.col("at") - F.col("place")).where(
+        _passage(F.slice("words", F.col("start") - F.col("first") + 1, F.col("length"))) == F.col("passage"))
     spans = found.groupBy("row_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     covered = F.array_distinct(F.flatten(F.transform(
         "spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
     hits = spans.select("row_key", "spans", "items", F.size(covered).cast("bigint").alias("n_hit"))
-    return scans[0].select("row_key", "doc_id", "n_words").join(hits, "row_key", "left").select(
+    return scan.select("row_key", "doc_id", "n_words").join(hits, "row_key", "left").select(
         "row_key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,length:int>>")).alias("spans"))
