@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 import pytest
 
@@ -146,10 +147,42 @@ limitations under the License."""),
 """),
     *[(name, CREATIVE_COMMONS.format(article, kind)) for article in ("a", "the") for name, kind in (
         ("CC-BY-4.0", ""), ("CC-BY-SA-4.0", "-ShareAlike"), ("CC-BY-NC-4.0", "-NonCommercial"))],
+    *[(name, f"""This library is free software; {TERMS.replace("GNU", f"GNU {kind}")}; either version {version} of the License, or
+(at your option) any later version.
+{WARRANTY}""") for name, kind, version in (
+        ("LGPL-3.0-or-later", "Lesser", "3"), ("LGPL-2.1-or-later", "Lesser", "2.1"), ("AGPL-3.0-or-later", "Affero", "3"))],
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("ISC", """Permission to use, copy, modify, and distribute this software for any purpose with or without fee
+is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright
+and related and neighboring rights to this software to the public domain worldwide."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."),
 ]
 
 
 def test_standard_notices_are_recognised(spark):
     found = licenses.scan_licenses(documents(spark, [f"Copyright 2024 A. Author\n\n{text}" for _, text in NOTICES])).collect()
     assert {r.doc_id: r.licenses for r in found} == {i: [name] for i, (name, _) in enumerate(NOTICES)}
-    assert {name for name, _ in NOTICES} | {"MIT"} == {name for name, _ in licenses.RULES}
+    assert {name for name, _ in NOTICES} | {"MIT"} == {name for name, needed in licenses.RULES if not needed[0].startswith("tag-")}
+
+
+@pytest.mark.parametrize("width", [24, 37, 60])
+def test_notices_may_be_wrapped_anywhere(spark, width):
+    def wrapped(text):
+        return "\n\n".join(textwrap.fill(part, width, break_on_hyphens=False, break_long_words=False) for part in re.split(r"\n\s*\n", text))
+
+    found = licenses.scan_licenses(documents(spark, [f"Some words first.\n{wrapped(text)}\nMore" for _, text in NOTICES])).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: [name] for i, (name, _) in enumerate(NOTICES)}
+
+
+def test_short_statements_and_tags(spark):
+    texts = ["Licensed under the Apache\nLicense, Version 2.0.", "Released under the MIT\nLicense\nCopyright Somebody", "x = 1\n" * 300,
+             "// SPDX-License-Identifier: MIT\n#include <a.h>", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */ int x;",
+             "# SPDX-License-Identifier: Something-Else\nimport os", "Released\n" * 500, "Released under\nThe\nmit. License"]
+    found = licenses.scan_licenses(documents(spark, texts)).collect()
+    assert {r.doc_id: r.licenses for r in found} == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: ["MIT"], 4: ["GPL-2.0-only"], 5: [], 6: [], 7: []}

@@ -2,11 +2,15 @@
 
 Every sentence is normalised and looked up among known licence sentences.  The
 identifiers found, in order, are matched against rules: a rule names the
-sentences that make up a licence, and the first rule that fits wins.
+sentences that make up a licence, and the first rule that fits wins.  Notices are
+often wrapped, so a sentence may run over several lines, whatever they start with.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +36,18 @@ SENTENCES = {
     "gpl-later-3": "either version 3 of the license or at your option any later version",
     "gpl-later-2": "either version 2 of the license or at your option any later version",
     "gpl-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-later-2-1": "either version 2 1 of the license or at your option any later version",
+    "lgpl-terms": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "lgpl-terms-3": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl-terms-2-1": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "agpl-terms": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    "agpl-terms-3": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "mpl2-subject": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl2-version": "2 0",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "cc0-dedicated": "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "unlicense-free": "this is free and unencumbered software released into the public domain",
     "bsd-redistribution": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -50,6 +66,9 @@ SENTENCES = {
 GPL_LATER = [(f"GPL-{n}.0-or-later", [*terms, warranty]) for n in (3, 2)
              for terms in ([f"gpl-redistribute-{n}"], [f"gpl-terms-{n}"], ["gpl-terms", f"gpl-later-{n}"])
              for warranty in ("gpl-hope", "gpl-implied")]
+LESSER_AND_AFFERO = [(name, terms) for name, kind, version in (
+    ("LGPL-3.0-or-later", "lgpl", "3"), ("LGPL-2.1-or-later", "lgpl", "2-1"), ("AGPL-3.0-or-later", "agpl", "3"))
+                     for terms in ([f"{kind}-terms-{version}"], [f"{kind}-terms", f"gpl-later-{version}"])]
 # Licence and the sentences that it needs, in this order; others may stand between them.
 RULES = [
     ("Apache-2.0", ["apache2-may", "apache2-comply", "apache2-basis"]),
@@ -67,15 +86,47 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
     *[(name, [f"{name.lower().removesuffix('.0')}-{article}"]) for name in ("CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC-BY-4.0")
       for article in ("the", "a")],
+    *LESSER_AND_AFFERO,
+    ("MPL-2.0", ["mpl2-subject", "mpl2-version"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("CC0-1.0", ["cc0-dedicated"]),
+    ("Unlicense", ["unlicense-free"]),
 ]
-# A sentence ends at punctuation before white space, at an empty line, or where the next line starts like a new sentence.
-SENTENCE_END = r"[.:;!?]\s+|\n\s*\n|\n(?=\s*[A-Z][a-z])"
+# Source files name their licence in a tag of its own line.
+TAGGED = [*dict.fromkeys(name for name, _ in RULES), "GPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "AGPL-3.0-only"]
+SENTENCES |= {f"tag-{name}": f"spdx license identifier {re.sub('[^a-z0-9]+', ' ', name.lower())}" for name in TAGGED}
+RULES += [(name, [f"tag-{name}"]) for name in TAGGED]
+TAG = r"SPDX-License-Identifier:[ \t(]*([\w.+-]+)"
+# A sentence ends at punctuation before white space and at an empty line.
+SENTENCE_END = r"[.:;!?]\s+|\n\s*\n"
+# Here a line may start a new sentence, or go on with the last.
+LINE_START = r"\n(?=\s*[A-Z][a-z])"
+
+
+def sentences(text: str, known: Collection[str]) -> Column:
+    """The ``known`` sentences of a text, in order of their start.
+
+    They are in lower case, with everything but ASCII letters and digits as single
+    spaces.  A sentence takes up one or more whole lines; where several that start
+    together are known, only the longest counts.
+    """
+    starts = sorted({sentence.split(" ")[0] for sentence in known})
+    lengths, most = sorted({len(sentence) for sentence in known}), max(sentence.count(" ") + 1 for sentence in known)
+    table = F.array(*map(F.lit, sorted(known)))
+
+    def from_line(lines: Column, i: Column) -> Column:
+        # Every line but the first has a word, so a known sentence has at most ``most`` lines.
+        runs = F.transform(F.sequence(F.lit(1), F.least(F.size(lines) - i, F.lit(most))),
+                           lambda n: F.array_join(F.slice(lines, i + 1, n), " "))
+        return F.try_element_at(F.filter(runs, lambda s: F.length(s).isin(lengths) & F.array_contains(table, s)), F.lit(-1))
 
+    def in_part(part: Column) -> Column:
+        lines = F.transform(F.split(part, LINE_START), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+        return F.transform(lines, lambda line, i: F.when(F.substring_index(line, " ", 1).isin(starts), from_line(lines, i)))
 
-def sentences(text: str) -> Column:
-    """Sentences in lower case, with everything but ASCII letters and digits as single spaces."""
-    plain = F.split(F.coalesce(F.col(text), F.lit("")), SENTENCE_END)
-    return F.transform(plain, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    apart = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), TAG, "\n\nSPDX-License-Identifier $1\n\n")
+    return F.array_compact(F.flatten(F.transform(F.split(apart, SENTENCE_END), in_part)))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, known: dict[str, str] = SENTENCES,
@@ -86,21 +137,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A rule's sentences count for that rule only: where a longer rule fits, later
     rules that need a part of its sentences do not.  A null text has none.
     """
-    lengths = sorted({len(sentence) for sentence in known.values()})
     names = F.create_map(*[F.lit(x) for name, sentence in known.items() for x in (sentence, name)])
-    likely = F.filter(sentences(text_col), lambda s: F.length(s).isin(lengths))
-    found = docs.select(F.col(id_col).alias("doc_id"), likely.alias("s")).select(
-        "doc_id", F.filter(F.transform("s", lambda s: F.try_element_at(names, s)), lambda n: n.isNotNull()).alias("sentences"))
+    found = docs.select(F.col(id_col).alias("doc_id"), sentences(text_col, known.values()).alias("s")).select(
+        "doc_id", F.transform("s", lambda s: F.element_at(names, s)).alias("sentences"))
+    # The rules are one constant, so that a filter on the result stays small when Spark moves it to the scan.
+    patterns = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(_pattern(needed)).alias("fits"), F.array(*[
+        F.lit(_pattern(other)) for _, other in rules[:i] if set(needed) < set(other)]).cast("array<string>").alias("longer"))
+        for i, (name, needed) in enumerate(rules)])
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
-    fits = []
-    for i, (license_name, needed) in enumerate(rules):
-        covered = [F.col("line").rlike(_pattern(other)) for _, other in rules[:i] if set(needed) < set(other)]
-        fit = F.col("line").rlike(_pattern(needed))
-        for longer in covered:
-            fit = fit & ~longer
-        fits.append(F.when(fit, F.lit(license_name)))
-    return found.withColumn("line", line).select(
-        "doc_id", "sentences", F.array_distinct(F.array_compact(F.array(*fits))).alias("licenses"))
+    fitting = F.filter(patterns, lambda rule: F.rlike(line, rule["fits"]) & ~F.exists(rule["longer"], lambda p: F.rlike(line, p)))
+    return found.select("doc_id", "sentences", F.array_distinct(F.when(
+        F.size("sentences") > 0, F.transform(fitting, lambda rule: rule["name"])).otherwise(F.array().cast("array<string>"))).alias("licenses"))
 
 
 def _pattern(needed: list[str]) -> str:
