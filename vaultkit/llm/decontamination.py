@@ -56,16 +56,16 @@ def _hashes(words_: Column) -> Column:
     return F.transform(words_, lambda word: F.xxhash64(F.lower(word)))
 
 
-# Hashes of an anchor's first word, of an anchor of two words, and of one that is a single word.
-FIRST, PAIR, ALONE = "{0}", "({0} ^ shiftrightunsigned({1}, 1))", "(~{0})"
+# Hashes of an anchor of two words, and of one that is a single word.
+PAIR, ALONE = "({0} ^ shiftrightunsigned({1}, 1))", "(~{0})"
+START = "({0} & 131071)"  # of an anchor's first word; few values, so that a list of them stays small
 
 
 def anchor_bitmap(anchors: DataFrame, most: int = BITMAP_WORDS) -> list[int]:
     """A Bloom filter of the column ``anchor``: at most ``most`` numbers, in which each hash sets two bits of one number."""
     words_ = min(most, 1 << max(anchors.count() - 1, 0).bit_length())
-    first, pair, alone = (kind.format("h[0]", "h[1]") for kind in (FIRST, PAIR, ALONE))
-    hashed = anchors.select(_hashes(F.split("anchor", " ")).alias("h")).select(F.explode(F.expr(
-        f"array({first}, if(size(h) > 1, {pair.replace('h[1]', 'get(h, 1)')}, {alone}))")).alias("hash"))
+    hashed = anchors.select(_hashes(F.split("anchor", " ")).alias("h")).select(F.expr(
+        f"if(size(h) > 1, {PAIR.format('h[0]', 'get(h, 1)')}, {ALONE.format('h[0]')})").alias("hash"))
     at, mask = _place("hash", words_)
     found = hashed.groupBy(F.expr(at).alias("at")).agg(F.bit_or(F.expr(mask)).alias("bits")).collect()  # at most ``most`` rows
     out = [0] * words_
@@ -80,7 +80,13 @@ def _place(key: str, words_: int) -> tuple[str, str]:
     return f"CAST(shiftrightunsigned({key}, 12) & {words_ - 1} AS int)", f"({' | '.join(bits)})"
 
 
-def _scan(rows: DataFrame, bitmap: list[int], reach: int) -> DataFrame:
+def anchor_starts(anchors: DataFrame) -> list[int]:
+    """Short hashes of the anchors' first words, at most 131,072."""
+    first = F.expr(START.format("h[0]")).alias("start")
+    return sorted(r["start"] for r in anchors.select(_hashes(F.split("anchor", " ")).alias("h")).select(first).distinct().collect())
+
+
+def _scan(rows: DataFrame, starts: list[int], bitmap: list[int], reach: int) -> DataFrame:
     """``row_key``, ``doc_id``, ``n_words`` and ``near``: where anchors may stand, with ``reach`` words on either side."""
     split = rows.select("row_key", "doc_id", words("text").alias("w")).withColumn("h", _hashes(F.col("w")))
     bits = f"CAST(split('{','.join(map(str, bitmap))}', ',') AS array<bigint>)"  # folded into one constant
@@ -89,7 +95,7 @@ def _scan(rows: DataFrame, bitmap: list[int], reach: int) -> DataFrame:
         at, mask = _place(kind.format("x", "get(h, i + 1)"), len(bitmap))
         return f"get({bits}, {at}) & {mask} = {mask}"
 
-    near = F.expr(f"""transform(h, (x, i) -> CASE WHEN {has(FIRST)} AND (({has(PAIR)}) OR ({has(ALONE)}))
+    near = F.expr(f"""transform(h, (x, i) -> CASE WHEN {START.format("x")} IN ({", ".join(map(str, starts or [-1]))}) AND ({has(PAIR)} OR {has(ALONE)})
         THEN named_struct('at', i, 'first', greatest(i - {reach}, 0),
                           'words', slice(w, greatest(i - {reach}, 0) + 1, {2 * reach + 1}),
                           'anchors', array_distinct(array(concat_ws(' ', lower(w[i]), lower(get(w, i + 1))), lower(w[i])))) END)""")
@@ -108,7 +114,8 @@ def find_passages(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", t
     rows = docs.select(row_key(docs, id_col, text_col).alias("row_key"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).alias("text"))
     reach = (windows.agg(F.max("length")).first()[0] or 1) - 1
-    scan = stored(_scan(rows, anchor_bitmap(windows.select("anchor").distinct()), reach), "scan")
+    anchors = windows.select("anchor").distinct()
+    scan = stored(_scan(rows, anchor_starts(anchors), anchor_bitmap(anchors), reach), "scan")
     places = scan.select("row_key", F.explode("near").alias("near")).distinct().select(
         "row_key", "near.*", F.explode("near.anchors").alias("anchor"))
     found = places.join(windows, "anchor").where("at >= place").withColumn("start", F.col("at") - F.col("place")).where(
