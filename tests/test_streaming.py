@@ -44,3 +44,16 @@ def test_landing_and_hub_streams_survive_restarts(spark):
     assert hub == {"1": D1, "2": D1}
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{base}/q1").collect())
     assert reasons == ["bad_value", "not_json"]
+
+
+def test_landing_many_delivery_days_writes_few_files(spark):
+    # Made-up deliveries for the test: one file a day for 120 days, all arriving at once, then again with one line more.
+    base = scratch_dir(spark, "stream-days")
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(i) for i in range(120)]
+    rows = [(f"{day:%Y%m%d}.jsonl.gz", n, day, '{"K":"1"}' if n < 9 else '{"K"') for day in days for n in range(10)]
+    for arrived in (rows, [*rows, ("new.jsonl.gz", 1, days[0], "1")]):
+        _arrive(spark, f"{base}/incoming", arrived)
+        streams.land_stream(spark, f"{base}/incoming", f"{base}/landing", f"{base}/ck", f"{base}/rejected", fields=FIELDS)
+    landed, rejected = streams.read_landing(spark, f"{base}/landing"), spark.read.parquet(f"{base}/rejected")
+    assert (landed.count(), rejected.count()) == (120 * 9 + 1, 120)
+    assert len(landed.inputFiles()) <= 2 * 4 and len(rejected.inputFiles()) <= 4

@@ -10,7 +10,7 @@ Every batch write is idempotent, which makes the sinks exactly-once even when a
 batch is replayed after a failure between writing and committing:
 
 * landing appends only ``(file_name, line_no)`` pairs not yet landed, checked
-  against the partitions of the batch's delivery dates only;
+  against the partitions of the batch's delivery months only;
 * the hub inserts only keys not yet present (NULL-safe);
 * the satellite merges versions (insert, or move ``load_dts`` forward).
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultkit.operators import merge, vault
+from vaultkit.operators.ordering import cut_lineage
 from vaultkit.sources import raw_files
 from vaultkit.sources.feeds import parse_feed, stage
 from vaultkit.sources.landing import SPLIT_COLUMN, documents, number_lines, quarantined, raw_lines
@@ -34,7 +35,7 @@ FEED_SCHEMA = T.StructType([
     T.StructField("delivered_at", T.TimestampNTZType()),
     T.StructField("line", T.StringType()),
 ])
-DATE_COLUMN = "delivered_date"
+DATE_COLUMN = "delivered_date"  # partitions of landing and quarantine: the first day of the month of delivery
 BATCH_COLUMN = "batch"
 
 
@@ -47,18 +48,24 @@ def feed_stream(spark: SparkSession, source_dir: str, *, raw: bool = False,
     return raw_lines(reader.option("recursiveFileLookup", "true").text(source_dir)) if raw else reader.schema(FEED_SCHEMA).parquet(source_dir)
 
 
-def _append_new_rows(spark: SparkSession, rows: DataFrame, path: str, keys) -> None:
-    """Append rows whose ``keys`` are new, looking only at their delivery-date partitions."""
-    rows = rows.withColumn(DATE_COLUMN, F.to_date("delivered_at"))
+def _append_new_rows(spark: SparkSession, rows: DataFrame, batch: DataFrame, path: str, keys) -> None:
+    """Append rows whose ``keys``, ``file_name`` among them, are new.
+
+    Only the delivery months and the range of file names of ``batch``, from which
+    ``rows`` come, are looked at.  A month's rows go to one task, or to a few if
+    they are many, since each task writes a file of its own for every month.
+    """
+    month = F.trunc("delivered_at", "month")
     existing = merge.read_table(spark, path)
     if existing is not None:
-        # One value per delivery day in the batch: a small, bounded list.
-        days = [r[0] for r in rows.select(DATE_COLUMN).distinct().collect()]
-        if not days:
+        # One value per delivery month in the batch: a small, bounded list.
+        seen = batch.agg(F.collect_set(month).alias("months"), F.min("file_name").alias("low"), F.max("file_name").alias("high")).first()
+        if not seen.months:
             return
-        existing = existing.where(F.col(DATE_COLUMN).isin(days)).select(*keys)
-        rows = rows.join(existing, list(keys), "left_anti")
-    rows.write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
+        # Tables may also have partitions of single days.
+        existing = existing.where(F.trunc(DATE_COLUMN, "month").isin(seen.months) & F.col("file_name").between(seen.low, seen.high))
+        rows = rows.join(existing.select(*keys), list(keys), "left_anti")
+    rows.withColumn(DATE_COLUMN, month).hint("rebalance", F.col(DATE_COLUMN)).write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
 
 
 def _put_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -90,11 +97,9 @@ def land_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: s
     everything that has arrived and stops; otherwise it runs every minute.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["file_name", "line_no"]).persist()
-        parsed = parse_feed(batch)
-        _append_new_rows(spark, documents(parsed), target, ["file_name", "line_no"])
-        _append_new_rows(spark, quarantined(source_name, parsed, fields), quarantine, ["file_name", "line_no"])
-        batch.unpersist()
+        parsed = cut_lineage(parse_feed(batch.dropDuplicates(["file_name", "line_no"])))  # parsed once for both tables
+        _append_new_rows(spark, documents(parsed), parsed, target, ["file_name", "line_no"])
+        _append_new_rows(spark, quarantined(source_name, parsed, fields), parsed, quarantine, ["file_name", "line_no"])
 
     return _run(feed_stream(spark, source_dir, raw=raw, max_files_per_trigger=max_files_per_trigger), handle,
                 checkpoint, available_now)
@@ -133,7 +138,7 @@ def land_file_streams(spark: SparkSession, manifest: DataFrame, root: str, table
 
 def _quarantine_rejected(spark: SparkSession, source_name: str, parsed: DataFrame, fields, quarantine: str):
     rejected = quarantined(source_name, parsed, fields).dropDuplicates(["file_name", "line_no"])
-    _append_new_rows(spark, rejected, quarantine, ["file_name", "line_no"])
+    _append_new_rows(spark, rejected, parsed, quarantine, ["file_name", "line_no"])
 
 
 def hub_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, quarantine: str, *,
