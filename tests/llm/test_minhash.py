@@ -57,6 +57,29 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert found == {**dict.fromkeys(range(400), 0), 400: 400}
 
 
+def test_few_pairs_are_compared_in_a_group_with_edited_members_that_link_to_none(spark, monkeypatch):
+    rng, (text,) = random.Random(9), sentences(24, 1, 120)
+    words = len(text.split())
+    texts = [changed(rng, text, 1) for _ in range(150)] + [changed(rng, text, words // 11) for _ in range(60)]
+    compared, confirmed = [], minhash.confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(minhash, "confirmed", counted)
+    found = {r.doc_id: r.component_id for r in minhash.near_duplicates(documents(spark, texts)).collect()}
+    assert found == {i: root for i, (_, root, _) in expected(texts).items()}
+    assert len(set(found.values())) > 50 and max(compared) < 10 * len(texts)
+
+
+def test_odd_sketches_never_differ_more_than_their_sets():
+    pool = np.random.default_rng(3).integers(0, 2 ** 63, 3_000, np.uint64)
+    for a, b in ((pool[:1_000], pool[40:1_040]), (pool[:5], pool[5:9]), (pool[:2_000], pool[1_000:]), (pool[:7], pool[:7])):
+        differing = sum(int(word).bit_count() for word in (minhash.parity(a) ^ minhash.parity(b)).view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b)) and differing % 2 == len(np.setxor1d(a, b)) % 2
+
+
 def test_rows_without_or_with_shared_ids(spark):
     one, two = sentences(23, 2)
     found = minhash.near_duplicates(documents(spark, [one, one, two, two, None, ODD[7]], ids=[None, 4, None, None, None, 4])).collect()

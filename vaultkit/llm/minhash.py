@@ -8,8 +8,9 @@ the work stops early.
 
 Bands of slots bring similar sets together.  Documents with equal sets are one
 node.  In a group of many near copies each node is first compared with one other,
-then with a few members of the component that it shares bands with.  This leaves
-few nodes outside, and only these are compared with all nodes of their bands.
+then with a few members of the component that it shares bands with.  The nodes
+left outside are compared with all nodes that also share one of their rarest
+shingles, as every similar set does.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ BANDS, BAND_SLOTS = 50, 5
 LEAST_BANDS = 3  # that a pair must share; one of similarity 0.8 shares fewer once in a million times
 TURNS, TRIES = 2, 8  # comparisons of each node with a component that it may belong to, before all pairs left are compared
 SLOTS = BANDS * BAND_SLOTS
+PARITY_WORDS = 16  # of 64 bits
 SEED = 42
 BLOCK = 100_000  # elements whose ranks are drawn together
 EMPTY = np.uint64(2 ** 64 - 1)
@@ -109,6 +111,12 @@ def describe(texts: list[bytes], size: int) -> pd.DataFrame:
                          "digest": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]})
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """An odd sketch of a set: a bit is 1 if an odd number of elements fall on it.  Sketches differ in no more bits than sets in elements."""
+    odd = np.bincount((elements % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shared_bands(nodes: DataFrame) -> DataFrame:
     """``key``, ``node``, ``n_shingles`` and the smallest node (``lead``) for every band that several nodes have in common."""
     keyed = nodes.select(F.explode("bands").alias("key"), "node", "n_shingles")
@@ -146,17 +154,49 @@ def some_across(bands: DataFrame, turn: int) -> DataFrame:
     return likeliest(voted(tried, "try"), "try")
 
 
-def all_across(bands: DataFrame, similarity: int) -> DataFrame:
-    """Every pair of nodes in different components whose sizes allow ``similarity``."""
-    a, b = bands.where("root != main").alias("a"), bands.alias("b")
-    alike = 100 * F.least("a.n_shingles", "b.n_shingles") >= similarity * F.greatest("a.n_shingles", "b.n_shingles")
-    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & alike & once)
-    return voted(pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")))
+def rarest(sets: DataFrame, similarity: int) -> DataFrame:
+    """``node``, ``n_shingles``, ``shingle`` and its ``place`` from 0 for the rarest shingles of each set.
+
+    Two sets in the same order of shingles that have ``common`` in common also
+    share one among the first ``n_shingles - common + 1`` of each.  So many are
+    kept as a pair of ``similarity`` may need, without those of one set only.
+    """
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times")), "shingle")
+    ordered = counted.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ordered"))
+    size = F.size("ordered")
+    needed = F.ceil(similarity * size / 100).cast("int")
+    first = ordered.select("node", size.alias("n_shingles"), F.posexplode(F.slice("ordered", 1, size - needed + 1)).alias("place", "one"))
+    return first.where("one.times > 1").select("node", "n_shingles", "place", "one.shingle")
+
+
+def all_across(bands: DataFrame, nodes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Every pair of nodes in different components that may reach ``similarity`` and shares ``LEAST_BANDS`` bands.
+
+    Members of a large group of near copies share bands with all others.  They
+    meet here only over shingles that are rare in the group, such as those of a
+    common edit, and only if their odd sketches allow it, so that few pairs are
+    formed that do not link.
+    """
+    placed = bands.groupBy("node").agg(F.first("root").alias("root"), F.max(F.col("root") != F.col("main")).alias("outside"))
+    members = sets.join(placed, "node").select("node", "shingles", "parity", "root", "outside")
+    rare = stored(rarest(members, similarity).join(members.drop("shingles"), "node"), "rare-shingles")
+    a, b = rare.where("outside").alias("a"), rare.alias("b")
+    # Similar sets have at least similarity / (100 + similarity) of their summed sizes in common.
+    total = F.col("a.n_shingles") + F.col("b.n_shingles")
+    early = [similarity * total <= (100 + similarity) * (F.col(f"{side}.n_shingles") - F.col(f"{side}.place")) for side in "ab"]
+    differing = sum((F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    alike = early[0] & early[1] & ((100 + similarity) * differing <= (100 - similarity) * total)
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & alike)
+    pairs = met.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct()
+    one, other = nodes.select(F.col("node").alias("a"), F.col("bands").alias("bands_a")), nodes.select(
+        F.col("node").alias("b"), F.col("bands").alias("bands_b"))
+    return pairs.join(one, "a").join(other, "b").where(F.size(F.array_intersect("bands_a", "bands_b")) >= LEAST_BANDS).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose whole sets reach ``similarity``."""
+    sets = sets.select("node", "shingles")
     one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     both = pairs.select("a", "b").join(one, "a").join(other, "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -178,9 +218,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def described(texts: pd.Series) -> pd.DataFrame:
         return describe(list(texts), size)
 
-    @F.pandas_udf("array<bigint>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(text, size).view(np.int64) for text in texts], dtype=object)
+    @F.pandas_udf("shingles array<bigint>, parity array<bigint>")
+    def whole(texts: pd.Series) -> pd.DataFrame:
+        found = [shingle_set(text, size) for text in texts]
+        return pd.DataFrame({"shingles": pd.Series([s.view(np.int64) for s in found], dtype=object),
+                             "parity": pd.Series([parity(s) for s in found], dtype=object)})
 
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), F.md5(text).alias("raw"), described(text).alias("set")).select(
@@ -194,7 +236,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Whole sets are needed for nodes that share a band only, from one document of each.
     wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("node", "raw")
     one_each = docs.select(F.md5(text).alias("raw"), text.alias("text")).join(wanted, "raw").dropDuplicates(["node"])
-    sets = stored(one_each.select("node", shingles("text").alias("shingles")), "sets")
+    sets = stored(one_each.select("node", whole("text").alias("set")).select("node", "set.*"), "sets")
 
     stars = voted(shared.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")))
     links = stored(confirmed(likeliest(stars), sets, similarity), "links")
@@ -203,7 +245,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         bands = stored(undecided(shared, roots), "undecided")
         if bands.isEmpty():
             break
-        pairs = some_across(bands, turn) if turn < TURNS else all_across(bands, similarity)
+        pairs = some_across(bands, turn) if turn < TURNS else all_across(bands, nodes, sets, similarity)
         links = stored(links.union(confirmed(pairs, sets, similarity)), "links")
         roots = components(links)
 
