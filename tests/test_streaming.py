@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from tests.helpers import same_bag, spark_rows
+from vaultkit.operators import vault
 from vaultkit.session import scratch_dir
-from vaultkit.sources.feeds import FieldSpec
+from vaultkit.sources.feeds import FieldSpec, parse_feed, stage
+from vaultkit.sources.landing import quarantined
 from vaultkit.streaming import feeds as streams
 
 SCHEMA = "file_name string, line_no bigint, delivered_at timestamp_ntz, line string"
@@ -57,3 +62,50 @@ def test_landing_many_delivery_days_writes_few_files(spark):
     landed, rejected = streams.read_landing(spark, f"{base}/landing"), spark.read.parquet(f"{base}/rejected")
     assert (landed.count(), rejected.count()) == (120 * 9 + 1, 120)
     assert len(landed.inputFiles()) <= 2 * 4 and len(rejected.inputFiles()) <= 4
+
+
+def _hub_stream(spark, base):
+    streams.hub_stream(spark, f"{base}/incoming", f"{base}/table", f"{base}/ck", f"{base}/rejected", fields=FIELDS, key="k",
+                       id_col="k_id", source_name="feed")
+
+
+TABLE_STREAMS = {"hub": (_hub_stream, lambda staged: vault.hub(staged, "k", "k_id"))}
+# Made-up lines for the test: copies, empty and null texts, null and missing keys, numbers as keys, and rejects of both kinds.
+ODD_LINES = ['{"K":"1","T":"2024-01-01"}', '{"K":"1","T":"2024-01-01"}', '{"K":12.50,"T":"2024-02-01"}', '{"K":null,"T":null}', "{}", "[1]",
+             "  ", "", None, '{"K":"5","T":"2024-02-31"}', '{"K":{"a":1}}', '{"K":"6"', "7 8"]
+
+
+@pytest.mark.parametrize("kind", sorted(TABLE_STREAMS))
+def test_streamed_table_of_odd_lines_equals_whole_feed(spark, kind):
+    run, build = TABLE_STREAMS[kind]
+    base, rows = scratch_dir(spark, "stream-odd"), []
+    for day, name in ((D1, "a"), (D2, "b")):
+        arrived = [(name, n, day, line) for n, line in enumerate(ODD_LINES, 1)] + [(name, 99, day, f'{{"K":"{name}"}}')]
+        _arrive(spark, f"{base}/incoming", arrived + arrived[:3])
+        run(spark, base)
+        rows += arrived
+    parsed = parse_feed(spark.createDataFrame(rows, SCHEMA))
+    for path, want in (("table", build(stage(parsed, FIELDS))), ("rejected", quarantined("feed", parsed, FIELDS))):
+        ok, extra, missing = same_bag(spark_rows(spark.read.parquet(f"{base}/{path}"), want.columns), spark_rows(want))
+        assert ok, (path, extra, missing)
+
+
+@pytest.mark.parametrize("kind", sorted(TABLE_STREAMS))
+def test_table_and_quarantine_read_lines_that_are_typed_once(spark, kind, monkeypatch):
+    plans = []
+
+    def planned(function, position):
+        def call(*args, **options):
+            plans.append(args[position]._jdf.queryExecution().optimizedPlan().toString())
+            return function(*args, **options)
+        return call
+
+    for module, name, position in ((streams.merge, "insert_new_keys", 2), (streams.merge, "upsert_versions", 2), (streams, "_append_new_rows", 1)):
+        monkeypatch.setattr(module, name, planned(getattr(module, name), position))
+    base = scratch_dir(spark, "stream-plan")
+    _arrive(spark, f"{base}/incoming", [("a", 1, D1, '{"K":"1","T":"2024-01-01"}')])
+    TABLE_STREAMS[kind][0](spark, base)
+    assert len(plans) == 2
+    for plan in plans:
+        above, stored = plan.split("InMemoryRelation", 1)
+        assert "parseJson" in stored and "parseJson" not in above and "variant" not in above

sales_orderline_h_stream: parse and type each batch once

Symptom: The order line hub's stream parsed and typed every line of a batch three times: to look up known keys, to build new hub rows, and to find rejected lines.
Evidence: In each batch, three stages read the cached text and ran the JSON parse and all casts again. On 3 executors, 0.06 GB of order lines took 134 CPU seconds and 0.01 GB took 18.4.
Fix: A batch is typed once. Only the key, each line's place and the text of rejected lines are cached, instead of all text; hub and quarantine read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2460 -> 1926 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 23.09 -> 7.01 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 11664 -> 7320 s, shuffle 3.36 -> 3.36 GB, spill 1.71 -> 0.00 GB, read 143.70 -> 36.46 GB, longest task 116 -> 126 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2583 -> 1794 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 6.94 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -17,6 +17,7 @@ from vaultkit.functions import documents as D
 from vaultkit.functions.keys import where_computed
 
 FEED_COLUMNS = ("file_name", "line_no", "delivered_at", "line")
+CHECKED_COLUMN = "_bad_value"  # rows of check_fields() have it
 
 
 SMALL_SCAN_BYTES = 1 << 30
@@ -69,12 +70,17 @@ class FieldSpec:
 def with_typed_fields(parsed: DataFrame, fields, keep) -> DataFrame:
     """Select ``keep`` columns, the typed ``fields`` of ``doc`` and ``bad_value``.
 
+    Rows of :func:`check_fields` are not typed again; they give the typed columns that they hold.
+
     Three projections: the field values as variants (each field read once even
     if it feeds several columns), their type names and texts, then the casts.
     A string column takes a number's text as delivered (``12.50``, ``1e3``).  For
     that, rows with such a number are parsed again from ``line``, if it is there.
     """
     keep = list(keep)
+    if CHECKED_COLUMN in parsed.columns:
+        held = [spec.column for spec in fields if spec.column in parsed.columns]
+        return parsed.select(*keep, *held, F.col(CHECKED_COLUMN).alias("bad_value"))
     line = [F.col("line").alias("_line")] if "line" in parsed.columns else []
     sources = list(dict.fromkeys(spec.source for spec in fields))
     slot = {src: i for i, src in enumerate(sources)}
@@ -100,6 +106,25 @@ def with_typed_fields(parsed: DataFrame, fields, keep) -> DataFrame:
     return described.select(*keep, *cols, bad.alias("bad_value"))
 
 
+def check_fields(parsed: DataFrame, fields, columns) -> DataFrame:
+    """Type each parsed row once, for rows that are stored and then read several times.
+
+    :func:`stage` and :func:`rejections` take the result in place of the parsed
+    rows.  It holds the typed ``columns`` and each row's provenance, and the
+    text of rejected lines only, so it is smaller than the feed.
+    """
+    typed = with_typed_fields(parsed, fields, ["file_name", "line_no", "delivered_at", "blank", "parsed", "line"])
+    return typed.select(
+        "file_name", "line_no", "delivered_at", "blank", "parsed", F.when(_reason().isNotNull(), F.col("line")).alias("line"),
+        *columns, F.col("bad_value").alias(CHECKED_COLUMN))
+
+
+def _reason() -> Column:
+    """Why a typed row is rejected, or NULL."""
+    return F.when(~F.col("blank") & ~F.col("parsed"), F.lit("not_json")).when(
+        F.col("parsed") & F.col("bad_value"), F.lit("bad_value"))
+
+
 def stage_with_flags(parsed: DataFrame, fields, where=None) -> DataFrame:
     """Typed staging of every parsed row, plus ``bad_value`` for failed casts.
 
@@ -128,8 +153,6 @@ def rejections(feed_name: str, parsed: DataFrame, fields, *, with_line: bool = F
     """
     extra = ["line"] if with_line else []
     typed = with_typed_fields(parsed, fields, ["file_name", "line_no", "delivered_at", "blank", "parsed", *extra])
-    reason = F.when(~F.col("blank") & ~F.col("parsed"), F.lit("not_json")).when(
-        F.col("parsed") & F.col("bad_value"), F.lit("bad_value"))
     out = typed.select(
-        F.lit(feed_name).alias("feed"), "file_name", "line_no", "delivered_at", reason.alias("reason"), *extra)
+        F.lit(feed_name).alias("feed"), "file_name", "line_no", "delivered_at", _reason().alias("reason"), *extra)
     return where_computed(out, F.col("reason").isNotNull())

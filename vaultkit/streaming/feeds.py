@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from vaultkit.operators import merge, vault
 from vaultkit.operators.ordering import cut_lineage
 from vaultkit.sources import raw_files
-from vaultkit.sources.feeds import parse_feed, stage
+from vaultkit.sources.feeds import check_fields, parse_feed, stage
 from vaultkit.sources.landing import SPLIT_COLUMN, documents, number_lines, quarantined, raw_lines
 
 FEED_SCHEMA = T.StructType([
@@ -150,12 +150,11 @@ def hub_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: st
     first batch holding a key also holds its earliest load.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parsed = parse_feed(batch)
-        rows = vault.hub(stage(parsed, fields), key, id_col, rec_src=rec_src)
+        checked = check_fields(parse_feed(batch), fields, [key]).persist()  # parsed and typed once for both tables
+        rows = vault.hub(stage(checked, fields), key, id_col, rec_src=rec_src)
         merge.insert_new_keys(spark, target, rows, key)
-        _quarantine_rejected(spark, source_name, parsed, fields, quarantine)
-        batch.unpersist()
+        _quarantine_rejected(spark, source_name, checked, fields, quarantine)
+        checked.unpersist()
 
     return _run(feed_stream(spark, source_dir, raw=raw, max_files_per_trigger=max_files_per_trigger), handle,
                 checkpoint, available_now)
