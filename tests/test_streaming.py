@@ -69,7 +69,13 @@ def _hub_stream(spark, base):
                        id_col="k_id", source_name="feed")
 
 
-TABLE_STREAMS = {"hub": (_hub_stream, lambda staged: vault.hub(staged, "k", "k_id"))}
+def _satellite_stream(spark, base):
+    streams.satellite_stream(spark, f"{base}/incoming", f"{base}/table", f"{base}/ck", f"{base}/rejected", fields=FIELDS, key="k",
+                             attributes=[], source_name="feed")
+
+
+TABLE_STREAMS = {"hub": (_hub_stream, lambda staged: vault.hub(staged, "k", "k_id")),
+                 "satellite": (_satellite_stream, lambda staged: vault.satellite(staged, "k"))}
 # Made-up lines for the test: copies, empty and null texts, null and missing keys, numbers as keys, and rejects of both kinds.
 ODD_LINES = ['{"K":"1","T":"2024-01-01"}', '{"K":"1","T":"2024-01-01"}', '{"K":12.50,"T":"2024-02-01"}', '{"K":null,"T":null}', "{}", "[1]",
              "  ", "", None, '{"K":"5","T":"2024-02-31"}', '{"K":{"a":1}}', '{"K":"6"', "7 8"]

sales_orderline_measures_s_stream: parse and type each batch once

Symptom: The order line satellite's stream parsed and typed every line of a batch three times: to find the months it touches, to merge its versions, and to find rejected lines.
Evidence: In each batch, three stages read the cached text and ran the JSON parse and all casts again. On 3 executors, 0.06 GB of order lines took 178 CPU seconds and 0.01 GB took 21.1.
Fix: A batch is typed once, and satellite and quarantine read the cached typed rows. Merging versions also finds the changed months and counts their changes in one aggregate instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2331 -> 1826 s, shuffle 3.31 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 21.74 -> 8.34 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10711 -> 7411 s, shuffle 7.89 -> 7.89 GB, spill 1.01 -> 0.00 GB, read 122.55 -> 42.86 GB, longest task 103 -> 104 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2147 -> 1735 s, shuffle 3.31 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 21.75 -> 8.34 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Partition column and its text format for each granularity of business time.
@@ -98,29 +98,26 @@ def upsert_versions(spark: SparkSession, path: str, versions: DataFrame, version
         inserted = Observation()
         batch.observe(inserted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy(column).parquet(path)
         return inserted.get["rows"], 0
-    touched = _in_periods(batch, column)
-    if touched is None:
+    touched = [r[0] for r in batch.select(column).distinct().collect()]
+    if not touched:
         return 0, 0
-    current = existing.where(touched).select(*batch.columns)
+    current = existing.where(_in_periods(touched, column)).select(*batch.columns)
     others = [c for c in batch.columns if c not in version_cols and c not in ("load_dts", column)]
     known = F.lit(None).cast("timestamp_ntz")
     merged = current.withColumn("_known", F.col("load_dts")).unionByName(batch.withColumn("_known", known)).groupBy(
         *version_cols, column).agg(F.max("load_dts").alias("load_dts"), F.max("_known").alias("_known"),
                                    *[F.max(c).alias(c) for c in others]).checkpoint()
     inserted, moved = F.col("_known").isNull(), F.col("load_dts") > F.col("_known")
-    changed = merged.where(inserted | moved)
-    counts = changed.agg(F.count(F.when(inserted, 1)), F.count(F.when(moved, 1))).first()
-    rewritten = _in_periods(changed, column)
-    if rewritten is not None:
-        (merged.where(rewritten).select(*batch.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
-    return counts[0], counts[1]
-
-
-def _in_periods(rows: DataFrame, column: str):
-    """Condition for the periods that ``rows`` have (at most one per month or day of business time), or None."""
-    periods = [r[0] for r in rows.select(column).distinct().collect()]
-    if not periods:
-        return None
+    # One row for each period that gets new versions or later load times.
+    changed = merged.groupBy(column).agg(F.count(F.when(inserted, 1)).alias("inserted"), F.count(F.when(moved, 1)).alias("moved")).where(
+        "inserted + moved > 0").collect()
+    if changed:
+        (merged.where(_in_periods([r[column] for r in changed], column)).select(*batch.columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    return sum(r["inserted"] for r in changed), sum(r["moved"] for r in changed)
+
+
+def _in_periods(periods: list, column: str) -> Column:
+    """Condition for ``periods`` (at most one per month or day of business time), of which one may be None."""
     named = F.col(column).isin([p for p in periods if p is not None])
     return named | F.col(column).isNull() if None in periods else named

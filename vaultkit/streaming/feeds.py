@@ -172,12 +172,11 @@ def satellite_stream(spark: SparkSession, source_dir: str, target: str, checkpoi
     version_cols = [key, "effective_ts", *attributes]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parsed = parse_feed(batch)
-        versions = vault.satellite(stage(parsed, fields), key, attributes, rec_src=rec_src)
+        checked = check_fields(parse_feed(batch), fields, version_cols).persist()  # parsed and typed once for both tables
+        versions = vault.satellite(stage(checked, fields), key, attributes, rec_src=rec_src)
         merge.upsert_versions(spark, target, versions, version_cols, granularity=granularity)
-        _quarantine_rejected(spark, source_name, parsed, fields, quarantine)
-        batch.unpersist()
+        _quarantine_rejected(spark, source_name, checked, fields, quarantine)
+        checked.unpersist()
 
     return _run(feed_stream(spark, source_dir, raw=raw, max_files_per_trigger=max_files_per_trigger), handle,
                 checkpoint, available_now)
