@@ -115,3 +115,26 @@ def test_table_and_quarantine_read_lines_that_are_typed_once(spark, kind, monkey
     for plan in plans:
         above, stored = plan.split("InMemoryRelation", 1)
         assert "parseJson" in stored and "parseJson" not in above and "variant" not in above
+
+
+def test_landing_reads_a_parsed_batch_once_for_each_table(spark, monkeypatch):
+    # Made-up deliveries for the test: the second has a copy of the first file, a new line and a rejected one.
+    base, parsed_batches = scratch_dir(spark, "stream-scans"), []
+    cut = streams.cut_lineage
+
+    def counted(df):
+        parsed_batches.append(cut(df))
+        return parsed_batches[-1]
+
+    def no_more_scans(*args):
+        raise AssertionError("the stored batch is aggregated again")
+
+    monkeypatch.setattr(streams, "cut_lineage", counted)
+    monkeypatch.setattr(type(spark.range(1)), "agg", no_more_scans)
+    first = [("a", 1, D1, '{"K":"1"}'), ("a", 2, D1, '{"K":')]
+    for arrived in (first, [*first, ("b", 1, D3, '{"K":"2"}'), ("c", 1, dt.datetime(2024, 2, 1), "1 2")]):
+        _arrive(spark, f"{base}/incoming", arrived)
+        streams.land_stream(spark, f"{base}/incoming", f"{base}/landing", f"{base}/ck", f"{base}/rejected", fields=FIELDS)
+    assert len(parsed_batches) == 2
+    assert sorted(r["file_name"] for r in streams.read_landing(spark, f"{base}/landing").collect()) == ["a", "b"]
+    assert sorted(r["file_name"] for r in spark.read.parquet(f"{base}/rejected").collect()) == ["a", "c"]

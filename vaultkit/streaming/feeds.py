@@ -19,7 +19,7 @@ Rejected lines go to a quarantine table, each ``(file_name, line_no)`` once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,24 +48,27 @@ def feed_stream(spark: SparkSession, source_dir: str, *, raw: bool = False,
     return raw_lines(reader.option("recursiveFileLookup", "true").text(source_dir)) if raw else reader.schema(FEED_SCHEMA).parquet(source_dir)
 
 
-def _append_new_rows(spark: SparkSession, rows: DataFrame, batch: DataFrame, path: str, keys) -> None:
+def _extent() -> list[Column]:
+    """Aggregates of a batch that bound where its copies can lie: delivery months, a small list, and range of file names."""
+    return [F.collect_set(F.trunc("delivered_at", "month")).alias("months"), F.min("file_name").alias("low"), F.max("file_name").alias("high")]
+
+
+def _append_new_rows(spark: SparkSession, rows: DataFrame, extent: dict, path: str, keys) -> None:
     """Append rows whose ``keys``, ``file_name`` among them, are new.
 
-    Only the delivery months and the range of file names of ``batch``, from which
-    ``rows`` come, are looked at.  A month's rows go to one task, or to a few if
-    they are many, since each task writes a file of its own for every month.
+    Only the ``extent`` of the batch from which ``rows`` come is looked at.  A month's
+    rows go to one task, or to a few if they are many, since each task writes a
+    file of its own for every month.
     """
-    month = F.trunc("delivered_at", "month")
     existing = merge.read_table(spark, path)
     if existing is not None:
-        # One value per delivery month in the batch: a small, bounded list.
-        seen = batch.agg(F.collect_set(month).alias("months"), F.min("file_name").alias("low"), F.max("file_name").alias("high")).first()
-        if not seen.months:
+        if not extent["months"]:
             return
         # Tables may also have partitions of single days.
-        existing = existing.where(F.trunc(DATE_COLUMN, "month").isin(seen.months) & F.col("file_name").between(seen.low, seen.high))
+        existing = existing.where(F.trunc(DATE_COLUMN, "month").isin(extent["months"]) & F.col("file_name").between(extent["low"], extent["high"]))
         rows = rows.join(existing.select(*keys), list(keys), "left_anti")
-    rows.withColumn(DATE_COLUMN, month).hint("rebalance", F.col(DATE_COLUMN)).write.mode("append").partitionBy(DATE_COLUMN).parquet(path)
+    rows.withColumn(DATE_COLUMN, F.trunc("delivered_at", "month")).hint("rebalance", F.col(DATE_COLUMN)).write.mode("append").partitionBy(
+        DATE_COLUMN).parquet(path)
 
 
 def _put_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -97,9 +100,10 @@ def land_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: s
     everything that has arrived and stops; otherwise it runs every minute.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = cut_lineage(parse_feed(batch.dropDuplicates(["file_name", "line_no"])))  # parsed once for both tables
-        _append_new_rows(spark, documents(parsed), parsed, target, ["file_name", "line_no"])
-        _append_new_rows(spark, quarantined(source_name, parsed, fields), parsed, quarantine, ["file_name", "line_no"])
+        extent = Observation()  # seen while the batch is parsed, once for both tables
+        parsed = cut_lineage(parse_feed(batch.dropDuplicates(["file_name", "line_no"])).observe(extent, *_extent()))
+        _append_new_rows(spark, documents(parsed), extent.get, target, ["file_name", "line_no"])
+        _append_new_rows(spark, quarantined(source_name, parsed, fields), extent.get, quarantine, ["file_name", "line_no"])
 
     return _run(feed_stream(spark, source_dir, raw=raw, max_files_per_trigger=max_files_per_trigger), handle,
                 checkpoint, available_now)
@@ -138,7 +142,7 @@ def land_file_streams(spark: SparkSession, manifest: DataFrame, root: str, table
 
 def _quarantine_rejected(spark: SparkSession, source_name: str, parsed: DataFrame, fields, quarantine: str):
     rejected = quarantined(source_name, parsed, fields).dropDuplicates(["file_name", "line_no"])
-    _append_new_rows(spark, rejected, parsed, quarantine, ["file_name", "line_no"])
+    _append_new_rows(spark, rejected, parsed.agg(*_extent()).first().asDict(), quarantine, ["file_name", "line_no"])
 
 
 def hub_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, quarantine: str, *,
